@@ -62,16 +62,20 @@ def _attach_width(parsed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- descriptors
 
 
+def parsed_desc_lines(lines: DataFrame) -> DataFrame:
+    """Distinct descriptor positions with blank, ok, n_fields and features (no width rule)."""
+    return with_parsed_numbers(
+        distinct_lines(lines).withColumnRenamed("line_no", "row_id"), "line"
+    )
+
+
 def classify_desc_lines(lines: DataFrame) -> DataFrame:
     """Distinct descriptor positions with their parse outcome.
 
     Columns: set_name, row_id, line, n_fields, width, features, reason
     (reason null for a good row; else 'empty', 'bad_number' or 'width').
     """
-    parsed = with_parsed_numbers(
-        distinct_lines(lines).withColumnRenamed("line_no", "row_id"), "line"
-    )
-    withw = _attach_width(parsed)
+    withw = _attach_width(parsed_desc_lines(lines))
     reason = (
         F.when(F.col("blank"), F.lit("empty"))
         .when(~F.col("ok"), F.lit("bad_number"))
@@ -120,23 +124,7 @@ def classify_labelled_lines(lines: DataFrame) -> DataFrame:
     Columns: set_name, row_id, line, token, label, n_fields, width, features, reason
     (reason null for a good row; else 'no_features', 'bad_number' or 'width').
     """
-    base = distinct_lines(lines).withColumnRenamed("line_no", "row_id")
-    has_comma = F.instr("line", ",") > 0
-    rest = F.expr("substr(line, instr(line, ',') + 1)")
-    base = (
-        base.withColumn("token", F.when(has_comma, F.substring_index("line", ",", 1)))
-        .withColumn("rest", F.when(has_comma, rest))
-        .withColumn(
-            "no_features",
-            ~has_comma
-            | is_blank_line(F.col("rest"))
-            | (F.regexp_replace(F.col("rest"), r"[,\s]+$", "") == F.lit("null")),
-        )
-    )
-    parsed = with_parsed_numbers(base, "rest").withColumn(
-        "ok", F.col("ok") & ~F.col("no_features")
-    )
-    withw = _attach_width(parsed)
+    withw = _attach_width(parsed_labelled_lines(lines))
     reason = (
         F.when(F.col("no_features"), F.lit("no_features"))
         .when(~F.col("ok"), F.lit("bad_number"))
@@ -155,6 +143,27 @@ def classify_labelled_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parsed_labelled_lines(lines: DataFrame) -> DataFrame:
+    """Distinct labelled positions: token (text before the first comma, null
+    without a comma), rest, no_features, ok, n_fields, features (no width rule)."""
+    base = distinct_lines(lines).withColumnRenamed("line_no", "row_id")
+    has_comma = F.instr("line", ",") > 0
+    rest = F.expr("substr(line, instr(line, ',') + 1)")
+    base = (
+        base.withColumn("token", F.when(has_comma, F.substring_index("line", ",", 1)))
+        .withColumn("rest", F.when(has_comma, rest))
+        .withColumn(
+            "no_features",
+            ~has_comma
+            | is_blank_line(F.col("rest"))
+            | (F.regexp_replace(F.col("rest"), r"[,\s]+$", "") == F.lit("null")),
+        )
+    )
+    return with_parsed_numbers(base, "rest").withColumn(
+        "ok", F.col("ok") & ~F.col("no_features")
+    )
+
+
 def good_examples(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(
         "set_name", "row_id", "token", "label", "width", "features"
