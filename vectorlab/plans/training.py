@@ -129,6 +129,13 @@ def labelled_examples(spark: SparkSession, folder: str) -> DataFrame:
     return finite_examples(spark, folder).select("set_name", "row_id", "label", "features")
 
 
+def labelled_pca_examples_split(
+    spark: SparkSession, folder: str, fraction: float
+) -> DataFrame:
+    """Projected labelled examples with ``is_train`` for a hash split at ``fraction``."""
+    return _prepared(labelled_examples(spark, folder), fraction)
+
+
 def svm_train_weights(spark: SparkSession, folder: str) -> DataFrame:
     return weights_long(run_svm(labelled_examples(spark, folder)).weights)
 
