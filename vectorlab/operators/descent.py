@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vectorlab.functions.vectors import dot
-from vectorlab.operators.reduce import sum_by_key
+from vectorlab.operators.reduce import pack, sum_by_key
 from vectorlab.sources.storage import reliable
 
 SVM_REG = 0.01
@@ -74,7 +74,7 @@ def _hinge_partials(group_cols: list[str], weights: dict[tuple, np.ndarray], k:
                 else:
                     acc[key] = vec
         yield pd.DataFrame(
-            [(*key, vec.tolist()) for key, vec in acc.items()], columns=[*group_cols, "_p"]
+            [(*key, pack(vec)) for key, vec in acc.items()], columns=[*group_cols, "_v"]
         )
 
     return fold
@@ -121,14 +121,14 @@ def svm_descent(
         prev_change: dict[tuple, float] = {}
 
         part_schema = T.StructType(
-            [*key_fields, T.StructField("_p", T.ArrayType(T.DoubleType()))]
+            [*key_fields, T.StructField("_v", T.BinaryType())]
         )
 
         n_tasks = rows.rdd.getNumPartitions()
 
         def pass_over(active: dict[tuple, np.ndarray]):
             partials = rows.mapInPandas(_hinge_partials(group_cols, active, k), part_schema)
-            sums = sum_by_key(partials, group_cols, "_p", n_tasks, len(active))
+            sums = sum_by_key(partials, group_cols, n_tasks, len(active), k + 1)
             return {key: (vec[:k], float(vec[k])) for key, vec in sums.items()}
 
         for t in range(1, iterations + 1):

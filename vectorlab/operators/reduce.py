@@ -2,52 +2,76 @@
 
 Iterative fits (SVM descent, logistic Newton steps) emit one partial vector per
 (task, key) and need the per-key totals on the driver to take the next step.
-Two ways to add them up:
+Partials travel as packed float64 bytes (column ``_v``), which costs one Python
+object per partial instead of one per number. Two ways to add them up:
 
-* when tasks x keys is small, the partials are collected as they are and added
-  with numpy: one stage per step, no shuffle;
-* otherwise the cluster adds them first (a grouped sum of the vector entries),
-  so the driver only receives one vector per key.
+* when tasks x keys x vector length is small, the partials are collected as
+  they are and added with numpy: one stage per step, no shuffle;
+* otherwise the partials are shuffled by key and each task adds up its keys,
+  so the driver receives one vector per key.
 
-The choice is made from the input's partition count and the number of keys, so
-the amount of data reaching the driver stays bounded either way.
+The choice is made from the input's partition count, the number of keys and the
+vector length, so the amount of data reaching the driver stays bounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pandas as pd
 from pyspark.sql import DataFrame
 
-DIRECT_LIMIT = 20_000
+DIRECT_LIMIT = 4_000_000  # doubles that may reach the driver unsummed
+
+
+def pack(vec: np.ndarray) -> bytes:
+    return np.ascontiguousarray(vec, dtype="<f8").tobytes()
+
+
+def unpack(blob: bytes) -> np.ndarray:
+    return np.frombuffer(blob, dtype="<f8").copy()
+
+
+def _add_by_key(key_cols: list[str]):
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            for rec in pdf.itertuples(index=False):
+                key = tuple(getattr(rec, c) for c in key_cols)
+                vec = unpack(rec._v) if not isinstance(rec._v, np.ndarray) else rec._v
+                if key in acc:
+                    acc[key] += vec
+                else:
+                    acc[key] = vec
+        yield pd.DataFrame(
+            [(*key, pack(vec)) for key, vec in acc.items()], columns=[*key_cols, "_v"]
+        )
+
+    return add
 
 
 def sum_by_key(
     partials: DataFrame,
     key_cols: Sequence[str],
-    vec_col: str,
     n_tasks: int,
     n_keys: int,
+    vec_len: int = 1,
     direct_limit: int = DIRECT_LIMIT,
 ) -> dict[tuple, np.ndarray]:
-    """Per-key sum of the ``vec_col`` arrays of ``partials``."""
+    """Per-key sum of the packed ``_v`` vectors (about ``vec_len`` long) of ``partials``."""
     key_cols = list(key_cols)
+    if n_tasks * max(n_keys, 1) * max(vec_len, 1) > direct_limit:
+        n_out = max(1, min(n_keys, n_tasks))
+        partials = partials.repartition(n_out, *key_cols).mapInPandas(
+            _add_by_key(key_cols), partials.schema
+        )
     out: dict[tuple, np.ndarray] = {}
-    if n_tasks * max(n_keys, 1) <= direct_limit:
-        for r in partials.collect():
-            key = tuple(r[c] for c in key_cols)
-            vec = np.asarray(r[vec_col], dtype=np.float64)
-            if key in out:
-                out[key] += vec
-            else:
-                out[key] = vec
-        return out
-    summed = partials.groupBy(*key_cols).agg(
-        Summarizer.sum(array_to_vector(vec_col)).alias(vec_col)
-    )
-    for r in summed.collect():
-        out[tuple(r[c] for c in key_cols)] = r[vec_col].toArray()
+    for r in partials.collect():
+        key = tuple(r[c] for c in key_cols)
+        vec = unpack(r["_v"])
+        if key in out:
+            out[key] += vec
+        else:
+            out[key] = vec
     return out

@@ -250,8 +250,10 @@ def run_logistic_cv(
     pca_k: int | None = None,
 ) -> LogisticRun:
     """Cross-validated logistic regression per set (see module docstring)."""
-    tagged = with_fold(with_split(examples)).select(
-        "set_name", "row_id", "label", "features", "train_70", "fold"
+    tagged = reliable(
+        with_fold(with_split(examples)).select(
+            "set_name", "row_id", "label", "features", "train_70", "fold"
+        )
     )
     train = tagged.where("train_70")
     test = tagged.where(~F.col("train_70"))

@@ -37,9 +37,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def reliable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and keep it cached.
 
-    The cache serves the repeated passes of an iterative fit; the checkpoint is
-    what survives executor loss.
+    The rows are computed once: they are cached first, so writing the checkpoint
+    reads the cache instead of recomputing the lineage. The returned DataFrame
+    reads from the checkpoint (which is what survives executor loss) and is
+    itself cached for the repeated passes of an iterative fit.
     """
     checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return saved.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    saved.count()
+    staged.unpersist()
+    return saved
