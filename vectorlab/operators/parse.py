@@ -75,7 +75,12 @@ def classify_desc_lines(lines: DataFrame) -> DataFrame:
     Columns: set_name, row_id, line, n_fields, width, features, reason
     (reason null for a good row; else 'empty', 'bad_number' or 'width').
     """
-    withw = _attach_width(parsed_desc_lines(lines))
+    return classify_parsed_desc(parsed_desc_lines(lines))
+
+
+def classify_parsed_desc(parsed: DataFrame) -> DataFrame:
+    """Apply the set-width rule to distinct parsed descriptor rows."""
+    withw = _attach_width(parsed)
     reason = (
         F.when(F.col("blank"), F.lit("empty"))
         .when(~F.col("ok"), F.lit("bad_number"))
@@ -124,7 +129,12 @@ def classify_labelled_lines(lines: DataFrame) -> DataFrame:
     Columns: set_name, row_id, line, token, label, n_fields, width, features, reason
     (reason null for a good row; else 'no_features', 'bad_number' or 'width').
     """
-    withw = _attach_width(parsed_labelled_lines(lines))
+    return classify_parsed_labelled(parsed_labelled_lines(lines))
+
+
+def classify_parsed_labelled(parsed: DataFrame) -> DataFrame:
+    """Apply the set-width rule to distinct parsed labelled rows."""
+    withw = _attach_width(parsed)
     reason = (
         F.when(F.col("no_features"), F.lit("no_features"))
         .when(~F.col("ok"), F.lit("bad_number"))
@@ -197,7 +207,14 @@ def number_meta_lines(
     Header lines start with exactly '#Idx,' and are removed before numbering.
     Columns: set_name, row_id, line_no, line, token, label.
     """
-    data = distinct_lines(lines).where(~F.col("line").startswith(HEADER_PREFIX))
+    return number_meta_positions(distinct_lines(lines), bucket_size)
+
+
+def number_meta_positions(
+    distinct: DataFrame, bucket_size: int = DEFAULT_BUCKET
+) -> DataFrame:
+    """Number distinct metadata lines (set_name, line_no, line) after dropping headers."""
+    data = distinct.where(~F.col("line").startswith(HEADER_PREFIX))
     numbered = number_within_groups(data, ["set_name"], "line_no", "row_id", bucket_size)
     token = second_field(F.col("line"))
     return numbered.select(
