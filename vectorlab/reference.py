@@ -29,6 +29,7 @@ REFERENCE_FILES = {
     "class_counts": "plans/class_counts.sql",
     "latest_model_versions": "plans/latest_model_versions.sql",
     "model_width_check": "plans/model_width_check.sql",
+    "hourly_line_counts": "streaming/hourly_line_counts.sql",
 }
 
 
