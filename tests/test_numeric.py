@@ -228,3 +228,26 @@ def test_moments_summarizer_matches_per_group(spark):
     got = {r.set_name: r for r in group_moments(df, ["set_name"]).collect()}
     assert got["a"].mean == [2.0, 4.0] and got["a"].variance == [2.0, 8.0]
     assert got["b"].n == 1
+
+
+def test_approximate_components_within_stated_error(spark):
+    from vectorlab.plans.components import pca_loadings_approx
+
+    approx, exact = {}, {}
+    for r in pca_loadings_approx(spark, data_dir("sf0.01")).collect():
+        approx.setdefault(r.set_name, {}).setdefault(r.component, {})[r.feature] = (r.loading, r.eigenvalue)
+    rows = finite_desc_vectors(spark, data_dir("sf0.01")).collect()
+    for name, x in _by_set(rows).items():
+        if x.shape[1] < 8:
+            continue
+        values, vectors = np.linalg.eigh(np.cov(x.T))
+        order = np.argsort(values)[::-1]
+        values, vectors = values[order], vectors[:, order]
+        got = approx[name]
+        v = np.array([[got[c][f][0] for f in sorted(got[c])] for c in range(8)])
+        assert np.allclose(v @ v.T, np.eye(8), atol=1e-6)
+        for c in range(8):
+            assert abs(got[c][0][1] - values[c]) <= 0.01 * values[c]
+            gaps = [abs(values[c] - values[o]) / values[c] for o in (c - 1, c + 1) if 0 <= o < len(values)]
+            if min(gaps) > 0.05:
+                assert abs(v[c] @ vectors[:, c]) >= 0.99
