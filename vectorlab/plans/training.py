@@ -32,11 +32,20 @@ from vectorlab.operators.descent import (
 )
 from vectorlab.operators.logistic import GRID, fit_logistic
 from vectorlab.operators.metrics import mean_squared_error, roc_auc
-from vectorlab.operators.parse import finite_examples
+from vectorlab.functions.parsing import binary_label
+from vectorlab.operators.parse import (
+    POSITIVE_TOKEN,
+    finite_desc_vectors,
+    finite_examples,
+    number_meta_lines,
+)
 from vectorlab.operators.pca import N_COMPONENTS, apply_pca, fit_pca
 from vectorlab.operators.split import N_FOLDS, expand_fits, with_fold, with_split
 from vectorlab.sources.models import load_models, model_rows, save_models
+from vectorlab.plans.combine import combine_lines
 from vectorlab.sources.storage import reliable, scratch_path
+from vectorlab.sources.tables import read_lines
+from vectorlab.sources.text import write_labelled_text
 
 SET = ["set_name"]
 
@@ -345,3 +354,44 @@ def evaluate_all_models(spark: SparkSession, folder: str) -> DataFrame:
     )
     cols = ["set_name", "job", "n_train", "n_test", "auc", "test_mse"]
     return svm.select(cols).unionByName(lin.select(cols)).unionByName(log.select(cols))
+
+
+# --------------------------------------------------------------------------- combined descriptor sets
+
+
+def combined_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Finite good descriptor rows labelled through their metadata line at the same position.
+
+    The label is 1.0 only for the exact token 'm'; a position without a metadata
+    data line gets 0.0, as in the written labelled text.
+    """
+    vectors = finite_desc_vectors(spark, folder)
+    labels = number_meta_lines(read_lines(spark, folder, "meta_lines")).select(
+        "set_name", "row_id", "token"
+    )
+    return vectors.join(labels, ["set_name", "row_id"], "left").select(
+        "set_name",
+        "row_id",
+        binary_label(F.col("token"), POSITIVE_TOKEN).alias("label"),
+        "features",
+    )
+
+
+def combine_then_svm(
+    spark: SparkSession,
+    folder: str,
+    labelled_path: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """SVM job on descriptor sets labelled by position; writes labelled lines and models."""
+    if labelled_path is not None:
+        write_labelled_text(
+            combine_lines(read_lines(spark, folder, "desc_lines"), read_lines(spark, folder, "meta_lines")),
+            labelled_path,
+        )
+    path = model_path or scratch_path(spark, "combined-svm-models")
+    return evaluate_svm(combined_examples(spark, folder), path)
+
+
+def combine_then_logreg_cv(spark: SparkSession, folder: str) -> DataFrame:
+    return run_logistic_cv(combined_examples(spark, folder)).metrics()
