@@ -251,3 +251,16 @@ def test_approximate_components_within_stated_error(spark):
             gaps = [abs(values[c] - values[o]) / values[c] for o in (c - 1, c + 1) if 0 <= o < len(values)]
             if min(gaps) > 0.05:
                 assert abs(v[c] @ vectors[:, c]) >= 0.99
+
+
+@pytest.mark.parametrize("direct_limit", [0, 10**9])
+def test_partial_sums_agree_on_both_paths(spark, direct_limit):
+    from vectorlab.operators.reduce import pack, sum_by_key
+
+    rows = [(f"k{i % 5}", i % 3, pack(np.arange(4.0) * i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, j int, _v binary").repartition(4)
+    got = sum_by_key(df, ["k", "j"], 4, 15, 4, direct_limit=direct_limit)
+    for (k, j), vec in got.items():
+        ids = [i for i in range(40) if f"k{i % 5}" == k and i % 3 == j]
+        assert np.allclose(vec, np.arange(4.0) * sum(ids))
+    assert len(got) == 15

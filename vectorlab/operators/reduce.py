@@ -37,9 +37,9 @@ def _add_by_key(key_cols: list[str]):
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[tuple, np.ndarray] = {}
         for pdf in batches:
-            for rec in pdf.itertuples(index=False):
-                key = tuple(getattr(rec, c) for c in key_cols)
-                vec = unpack(rec._v) if not isinstance(rec._v, np.ndarray) else rec._v
+            keys = zip(*(pdf[c].tolist() for c in key_cols))
+            for key, blob in zip(keys, pdf["_v"].tolist()):
+                vec = unpack(blob)
                 if key in acc:
                     acc[key] += vec
                 else:
