@@ -264,3 +264,20 @@ def test_partial_sums_agree_on_both_paths(spark, direct_limit):
         ids = [i for i in range(40) if f"k{i % 5}" == k and i % 3 == j]
         assert np.allclose(vec, np.arange(4.0) * sum(ids))
     assert len(got) == 15
+
+
+@pytest.mark.parametrize("bucket_rows", [3, 1 << 20])
+def test_exact_median_matches_numpy(spark, bucket_rows):
+    from vectorlab.operators.metrics import exact_median
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for g, n in (("odd", 101), ("even", 100), ("ties", 40), ("one", 1)):
+        vals = np.round(rng.normal(size=n), 1 if g == "ties" else 6)
+        rows += [(g, float(v)) for v in vals]
+    rows.append(("odd", None))
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v", bucket_rows).collect()}
+    for g in ("odd", "even", "ties", "one"):
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert math.isclose(got[g], float(np.median(vals)), rel_tol=1e-12, abs_tol=1e-12)

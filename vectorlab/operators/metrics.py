@@ -36,26 +36,49 @@ def _score_counts(scored: DataFrame, group_cols: list[str], score: str, label: s
     )
 
 
-def _cuts_table(counts: DataFrame, group_cols: list[str], bucket_rows: int) -> DataFrame:
-    """Per group, ascending score cuts so each range holds about ``bucket_rows`` distinct scores."""
+def _cuts_table(
+    counts: DataFrame, group_cols: list[str], bucket_rows: int, value: str = "_score"
+) -> DataFrame:
+    """Per group, ascending cuts of ``value`` so each range holds about ``bucket_rows`` distinct values.
+
+    Only groups with more distinct values than ``bucket_rows`` get cuts; finding
+    them is one count per group, and percentiles are computed for those groups only.
+    """
     spark = counts.sparkSession
+    key_schema = [f for f in counts.schema.fields if f.name in group_cols]
+    schema = T.StructType([*key_schema, T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
+    sizes = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
+    big = sizes.where(F.col("_distinct") > F.lit(bucket_rows)).collect()
+    if not big:
+        return spark.createDataFrame([], schema)
+    big_keys = spark.createDataFrame(
+        [tuple(r[g] for g in group_cols) + (int(r["_distinct"]),) for r in big],
+        T.StructType([*key_schema, T.StructField("_distinct", T.LongType())]),
+    )
     grid = [i / _GRID for i in range(1, _GRID)]
-    sized = counts.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        F.percentile_approx("_score", grid, 10 * _GRID).alias("_grid"),
+    sketches = (
+        counts.join(big_keys, group_cols)
+        .groupBy(*group_cols, "_distinct")
+        .agg(F.percentile_approx(value, grid, 10 * _GRID).alias("_grid"))
+        .collect()
     )
-    big = sized.where(F.col("_distinct") > F.lit(bucket_rows)).collect()
     rows = []
-    for rec in big:
+    for rec in sketches:
         n_ranges = min(_GRID, -(-int(rec["_distinct"]) // bucket_rows))
         step = _GRID / n_ranges
         picks = sorted({rec["_grid"][int(round(step * i)) - 1] for i in range(1, n_ranges)})
         rows.append((*[rec[g] for g in group_cols], [float(p) for p in picks]))
-    key_schema = [f for f in counts.schema.fields if f.name in group_cols]
-    schema = T.StructType([*key_schema, T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
     return spark.createDataFrame(rows, schema)
 
 
+def _with_ranges(counts: DataFrame, group_cols: list[str], value: str, bucket_rows: int) -> DataFrame:
+    cuts = _cuts_table(counts, group_cols, bucket_rows, value)
+    return counts.join(cuts, group_cols, "left").withColumn(
+        "_range",
+        F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value))), F.lit(0)),
+    ).drop("_cuts")
+
+
 def roc_auc(
     scored: DataFrame,
     group_cols: Sequence[str],
@@ -70,13 +93,7 @@ def roc_auc(
     """
     group_cols = list(group_cols)
     counts = _score_counts(scored, group_cols, score, label)
-    cuts = _cuts_table(counts, group_cols, bucket_rows)
-    ranged = counts.join(cuts, group_cols, "left").withColumn(
-        "_range",
-        F.coalesce(
-            F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_score"))), F.lit(0)
-        ),
-    ).drop("_cuts")
+    ranged = _with_ranges(counts, group_cols, "_score", bucket_rows)
     per_range = ranged.groupBy(*group_cols, "_range").agg(F.sum("_neg").alias("_range_neg"))
     earlier = (
         Window.partitionBy(*group_cols)
@@ -169,3 +186,53 @@ def mean_squared_error(
         F.avg(F.pow(F.col(label) - F.col(score), 2)).alias("mse"),
         F.count(F.lit(1)).alias("n"),
     )
+
+
+def exact_median(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value: str,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    out: str = "median",
+) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the middle two for an even count).
+
+    Nulls are ignored. Values collapse to (group, value, count); large groups are
+    cut into value ranges as in :func:`roc_auc`; running counts inside each range
+    plus the counts of earlier ranges give every distinct value's rank interval,
+    and the one or two values covering the middle ranks are averaged.
+    """
+    group_cols = list(group_cols)
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*group_cols, F.col(value).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    ranged = _with_ranges(counts, group_cols, "_value", bucket_rows)
+    per_range = ranged.groupBy(*group_cols, "_range").agg(F.sum("_n").alias("_range_n"))
+    earlier = (
+        Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    whole = Window.partitionBy(*group_cols)
+    offsets = per_range.withColumn(
+        "_before", F.coalesce(F.sum("_range_n").over(earlier), F.lit(0))
+    ).withColumn("_total", F.sum("_range_n").over(whole)).drop("_range_n")
+    inside = (
+        Window.partitionBy(*group_cols, "_range").orderBy("_value")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    located = (
+        ranged.withColumn("_below", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+        .join(offsets, [*group_cols, "_range"])
+        .withColumn("_first", F.col("_before") + F.col("_below"))
+        .withColumn("_last", F.col("_first") + F.col("_n") - F.lit(1))
+    )
+    lo = F.floor((F.col("_total") - F.lit(1)) / F.lit(2))
+    hi = F.ceil((F.col("_total") - F.lit(1)) / F.lit(2))
+    covers_lo = (F.col("_first") <= lo) & (lo <= F.col("_last"))
+    covers_hi = (F.col("_first") <= hi) & (hi <= F.col("_last"))
+    picked = located.where(covers_lo | covers_hi).groupBy(*group_cols).agg(
+        F.max(F.when(covers_lo, F.col("_value"))).alias("_lo"),
+        F.max(F.when(covers_hi, F.col("_value"))).alias("_hi"),
+    )
+    return picked.select(*group_cols, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias(out))

@@ -43,7 +43,7 @@ from vectorlab.operators.pca import N_COMPONENTS, apply_pca, fit_pca
 from vectorlab.operators.split import N_FOLDS, expand_fits, with_fold, with_split
 from vectorlab.sources.models import load_models, model_rows, save_models
 from vectorlab.plans.combine import combine_lines
-from vectorlab.sources.storage import reliable, scratch_path
+from vectorlab.sources.storage import ROWS_PER_TASK, reliable, scratch_path
 from vectorlab.sources.tables import read_lines
 from vectorlab.sources.text import write_labelled_text
 
@@ -115,7 +115,7 @@ def _test_scores(prepared: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def run_svm(examples: DataFrame, trace: bool = False) -> LinearRun:
-    prepared = reliable(_prepared(examples, 0.6))
+    prepared = reliable(_prepared(examples, 0.6), ROWS_PER_TASK)
     weights, steps = svm_descent(
         prepared.where("is_train"), SET, "projected", "label", trace=trace, materialize=False
     )
@@ -123,7 +123,7 @@ def run_svm(examples: DataFrame, trace: bool = False) -> LinearRun:
 
 
 def run_least_squares(examples: DataFrame) -> LinearRun:
-    prepared = reliable(_prepared(examples, 0.7))
+    prepared = reliable(_prepared(examples, 0.7), ROWS_PER_TASK)
     weights = least_squares_descent(prepared.where("is_train"), SET, "projected", "label")
     return LinearRun(prepared, weights, _test_scores(prepared, weights))
 

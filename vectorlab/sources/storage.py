@@ -34,17 +34,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/vectorlab-{name}-{uuid.uuid4().hex}"
 
 
-def reliable(df: DataFrame) -> DataFrame:
+ROWS_PER_TASK = 1_000_000
+
+
+def reliable(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and keep it cached.
 
     The rows are computed once: they are cached first, so writing the checkpoint
     reads the cache instead of recomputing the lineage. The returned DataFrame
     reads from the checkpoint (which is what survives executor loss) and is
     itself cached for the repeated passes of an iterative fit.
+
+    With ``rows_per_task``, the rows are first coalesced (no shuffle) to about
+    that many per partition: each pass of an iterative fit then runs as many
+    tasks as the data needs, not as many as the upstream shuffle produced.
     """
     checkpoint_root(df.sparkSession)
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    if rows_per_task:
+        n_rows = staged.count()
+        wanted = max(1, -(-n_rows // rows_per_task))
+        if wanted < staged.rdd.getNumPartitions():
+            staged_small = staged.coalesce(wanted)
+        else:
+            staged_small = staged
+    else:
+        staged_small = staged
+    saved = staged_small.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     saved.count()
     staged.unpersist()
     return saved
