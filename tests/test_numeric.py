@@ -281,3 +281,19 @@ def test_exact_median_matches_numpy(spark, bucket_rows):
     for g in ("odd", "even", "ties", "one"):
         vals = [v for k, v in rows if k == g and v is not None]
         assert math.isclose(got[g], float(np.median(vals)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_svm_paths_agree(spark):
+    ex = labelled_pca_examples_split(spark, data_dir("odd"), 0.6).where("is_train")
+    w_local, tr_local = svm_descent(ex, trace=True)
+    w_dist, tr_dist = svm_descent(ex, trace=True, local_rows=0)
+    a = {r.set_name: (r.weights, r.iterations) for r in w_local.collect()}
+    b = {r.set_name: (r.weights, r.iterations) for r in w_dist.collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        assert a[key][1] == b[key][1]
+        assert np.allclose(a[key][0], b[key][0], rtol=1e-9, atol=1e-12)
+    ta = sorted((r.set_name, r.t, r.objective) for r in tr_local.collect())
+    tb = sorted((r.set_name, r.t, r.objective) for r in tr_dist.collect())
+    assert [x[:2] for x in ta] == [x[:2] for x in tb]
+    assert np.allclose([x[2] for x in ta], [x[2] for x in tb], rtol=1e-9)
