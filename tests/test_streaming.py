@@ -73,3 +73,16 @@ def test_reapplying_a_day_changes_nothing(spark):
 def test_online_svm_counts_every_usable_row(spark):
     out = {r.set_name: r for r in jobs.online_svm_stream(spark, data_dir("odd")).collect()}
     assert out and all(r.n_updates >= 1 and len(r.weights) == r.width for r in out.values())
+
+
+def test_written_tables_split_every_position(spark):
+    from vectorlab.plans.materialize import write_desc_tables
+    from vectorlab.operators.parse import quarantine_desc_lines
+
+    out = tempfile.mkdtemp(prefix="desc-tables-") + "/t"
+    rows = write_desc_tables(spark, data_dir("odd"), out)
+    quarantine = spark.read.parquet(out + "/quarantine")
+    assert rows.count() == parse_desc_vectors(spark, data_dir("odd")).count()
+    assert quarantine.count() == quarantine_desc_lines(spark, data_dir("odd")).count()
+    distinct = read_lines(spark, data_dir("odd"), "desc_lines").select("set_name", "line_no").distinct().count()
+    assert rows.count() + quarantine.count() == distinct
