@@ -162,7 +162,6 @@ def svm_descent(
         weights = {key: np.zeros(k) for key in sizes}
         done: dict[tuple, int] = {}
         traces: dict[tuple, list] = {key: [] for key in sizes}
-        prev_change: dict[tuple, float] = {}
 
         small = [key for key, n in sizes.items() if n <= local_rows]
         if small:
@@ -214,7 +213,6 @@ def svm_descent(
                 new_w = (1.0 - eta * reg) * w - eta * (g_sum / n)
                 change = float(np.linalg.norm(new_w - w))
                 weights[key] = new_w
-                prev_change[key] = change
                 if trace:
                     traces[key].append([t, float(np.linalg.norm(new_w)), None, change])
                 if t > 1 and change < tol * max(float(np.linalg.norm(new_w)), 1.0):
