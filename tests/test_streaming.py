@@ -86,3 +86,10 @@ def test_written_tables_split_every_position(spark):
     assert quarantine.count() == quarantine_desc_lines(spark, data_dir("odd")).count()
     distinct = read_lines(spark, data_dir("odd"), "desc_lines").select("set_name", "line_no").distinct().count()
     assert rows.count() + quarantine.count() == distinct
+
+
+def test_stream_quarantine_equals_batch(spark):
+    from vectorlab.operators.parse import quarantine_desc_lines
+
+    got = _rows(jobs.stream_quarantine_desc(spark, data_dir("odd")))
+    assert_same_rows(got, _rows(quarantine_desc_lines(spark, data_dir("odd"))), 2)

@@ -49,7 +49,7 @@ def _width(df: DataFrame, features: str) -> int:
     return int(row["k"] or 0)
 
 
-def _hinge_partials(group_cols: list[str], weights: dict[tuple, np.ndarray], k: int):
+def hinge_partials(group_cols: list[str], weights: dict[tuple, np.ndarray], k: int):
     """Per task: sum of hinge subgradients (k values) and of hinge losses per group."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,7 +195,7 @@ def svm_descent(
         n_tasks = rows.rdd.getNumPartitions()
 
         def pass_over(active: dict[tuple, np.ndarray]):
-            partials = rows.mapInPandas(_hinge_partials(group_cols, active, k), part_schema)
+            partials = rows.mapInPandas(hinge_partials(group_cols, active, k), part_schema)
             sums = sum_by_key(partials, group_cols, n_tasks, len(active), k + 1)
             return {key: (vec[:k], float(vec[k])) for key, vec in sums.items()}
 
