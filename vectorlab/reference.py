@@ -19,8 +19,8 @@ REFERENCE_FILES = {
     "meta_labels": "operators/meta_labels.sql",
     "meta_quarantine": "operators/meta_quarantine.sql",
     "external_projections": "operators/external_projections.sql",
-    "split_assignment": "operators/split_assignment.sql",
-    "fold_assignment": "operators/fold_assignment.sql",
+    "split_assignment": "plans/split_assignment.sql",
+    "fold_assignment": "plans/fold_assignment.sql",
     "width_counts": "plans/width_counts.sql",
     "class_token_counts": "plans/class_token_counts.sql",
     "load_counts": "plans/load_counts.sql",
