@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +102,20 @@ def _prepared(examples: DataFrame, fraction: float) -> DataFrame:
     ).select("set_name", "row_id", "label", "projected", "is_train")
 
 
+def _materialised_split(examples: DataFrame, fraction: float) -> DataFrame:
+    """Projected, split examples, checkpointed for the fit.
+
+    The parsed examples feed the component fit (moments, covariance) and the
+    projection; they are cached only while the checkpoint is written, so the
+    parse runs once.
+    """
+    cached = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return reliable(_prepared(cached, fraction), ROWS_PER_TASK)
+    finally:
+        cached.unpersist()
+
+
 def _test_scores(prepared: DataFrame, weights: DataFrame) -> DataFrame:
     test = prepared.where(~F.col("is_train"))
     k = N_COMPONENTS
@@ -115,7 +130,7 @@ def _test_scores(prepared: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def run_svm(examples: DataFrame, trace: bool = False) -> LinearRun:
-    prepared = reliable(_prepared(examples, 0.6), ROWS_PER_TASK)
+    prepared = _materialised_split(examples, 0.6)
     weights, steps = svm_descent(
         prepared.where("is_train"), SET, "projected", "label", trace=trace, materialize=False
     )
@@ -123,7 +138,7 @@ def run_svm(examples: DataFrame, trace: bool = False) -> LinearRun:
 
 
 def run_least_squares(examples: DataFrame) -> LinearRun:
-    prepared = reliable(_prepared(examples, 0.7), ROWS_PER_TASK)
+    prepared = _materialised_split(examples, 0.7)
     weights = least_squares_descent(prepared.where("is_train"), SET, "projected", "label")
     return LinearRun(prepared, weights, _test_scores(prepared, weights))
 
