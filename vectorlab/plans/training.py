@@ -356,10 +356,18 @@ def logreg_cv_pca_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Test metrics of the SVM, least-squares and logistic jobs on every labelled set."""
-    examples = labelled_examples(spark, folder)
-    svm = run_svm(examples).metrics().withColumn("job", F.lit("svm"))
-    lin = run_least_squares(examples).metrics().withColumn("job", F.lit("linreg"))
-    log = run_logistic_cv(examples).metrics().select(
+    # each run materialises its own inputs, so the parsed examples are cached
+    # only while the three runs start and are released afterwards
+    examples = labelled_examples(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        svm_run = run_svm(examples)
+        lin_run = run_least_squares(examples)
+        log_run = run_logistic_cv(examples)
+    finally:
+        examples.unpersist()
+    svm = svm_run.metrics().withColumn("job", F.lit("svm"))
+    lin = lin_run.metrics().withColumn("job", F.lit("linreg"))
+    log = log_run.metrics().select(
         "set_name",
         F.lit("logreg_cv").alias("job"),
         "n_train",
