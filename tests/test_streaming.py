@@ -93,3 +93,21 @@ def test_stream_quarantine_equals_batch(spark):
 
     got = _rows(jobs.stream_quarantine_desc(spark, data_dir("odd")))
     assert_same_rows(got, _rows(quarantine_desc_lines(spark, data_dir("odd"))), 2)
+
+
+def test_online_svm_first_update_is_mean_signed_example(spark):
+    # With all lines in one micro-batch and zero starting weights every margin is 0 < 1,
+    # so the first step is w = mean over usable rows of (2y - 1) x (step 1, no decay yet).
+    import numpy as np
+
+    from vectorlab.operators.parse import finite_examples
+
+    got = {r.set_name: r for r in jobs.online_svm_stream(spark, data_dir("odd")).collect()}
+    rows = finite_examples(spark, data_dir("odd")).collect()
+    per_set = {}
+    for r in rows:
+        per_set.setdefault(r.set_name, []).append((2.0 * r.label - 1.0) * np.asarray(r.features))
+    assert set(got) == set(per_set)
+    for name, vecs in per_set.items():
+        assert got[name].n_updates == 1 and got[name].n_rows == len(vecs)
+        assert np.allclose(got[name].weights, np.mean(vecs, axis=0), rtol=1e-10, atol=1e-12)
