@@ -9,8 +9,9 @@ only ever multiplies the centred rows by a d x p block (p = k + oversampling):
 
 Every pass is one ``mapInPandas`` fold (numpy per Arrow batch) plus a keyed sum
 of d x p partials, for all sets together. Iteration stops when the Ritz values
-of ``Q^T C Q`` change by less than ``tol`` (relative), which bounds the
-eigenvalue error well inside 1%. The final Rayleigh-Ritz step gives
+of ``Q^T C Q`` change by less than ``tol`` (relative). Ritz values converge
+as the square of the subspace angle, so a change of 1e-7 leaves eigenvalues far
+inside 1% and separated components with cosines above 0.999. The final Rayleigh-Ritz step gives
 orthonormal components; they get the same sign rule as the exact fit.
 """
 
@@ -60,7 +61,7 @@ def approximate_components(
     k: int = 8,
     oversample: int = 8,
     max_iter: int = 40,
-    tol: float = 1e-10,
+    tol: float = 1e-7,
     seed: int = 11,
     features: str = "features",
 ) -> DataFrame:
