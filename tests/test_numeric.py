@@ -297,3 +297,19 @@ def test_svm_paths_agree(spark):
     tb = sorted((r.set_name, r.t, r.objective) for r in tr_dist.collect())
     assert [x[:2] for x in ta] == [x[:2] for x in tb]
     assert np.allclose([x[2] for x in ta], [x[2] for x in tb], rtol=1e-9)
+
+
+def test_logistic_paths_agree(spark):
+    from vectorlab.operators.split import expand_fits, with_fold, with_split
+    from vectorlab.plans.training import labelled_examples
+
+    rows = expand_fits(with_fold(with_split(labelled_examples(spark, data_dir("odd")))).where("train_70"))
+    local = {(r.set_name, r.fit, r.reg_param): r for r in fit_logistic(rows, ["set_name", "fit"]).collect()}
+    dist = {
+        (r.set_name, r.fit, r.reg_param): r
+        for r in fit_logistic(rows, ["set_name", "fit"], local_values=0).collect()
+    }
+    assert local.keys() == dist.keys() and local
+    for key in local:
+        assert np.allclose(local[key].weights, dist[key].weights, rtol=1e-6, atol=1e-7)
+        assert math.isclose(local[key].intercept, dist[key].intercept, rel_tol=1e-6, abs_tol=1e-7)
