@@ -69,18 +69,26 @@ def approximate_components(
     group_cols = list(group_cols)
     spark = vectors.sparkSession
     key_fields = [f for f in vectors.schema.fields if f.name in group_cols]
-    moments = group_moments(vectors, group_cols, features).where(
-        (F.col("n") >= 2) & (F.size("mean") >= k)
+    moments = (
+        group_moments(vectors, group_cols, features)
+        .where((F.col("n") >= 2) & (F.size("mean") >= k))
+        .select(*group_cols, "n", "mean")
+        .collect()
+    )
+    # one small row per group, so the means travel as a local table
+    means = spark.createDataFrame(
+        [(*[r[g] for g in group_cols], list(r["mean"])) for r in moments],
+        T.StructType([*key_fields, T.StructField("mean", T.ArrayType(T.DoubleType()))]),
     )
     centred = reliable(
-        vectors.join(moments.select(*group_cols, "mean"), group_cols).select(
+        vectors.join(means, group_cols).select(
             *group_cols,
             F.zip_with(F.col(features), F.col("mean"), lambda a, b: a - b).alias("_c"),
         )
     )
     out_rows = []
     try:
-        sizes = {tuple(r[g] for g in group_cols): (int(r["n"]), len(r["mean"])) for r in moments.collect()}
+        sizes = {tuple(r[g] for g in group_cols): (int(r["n"]), len(r["mean"])) for r in moments}
         rng = np.random.default_rng(seed)
         blocks: dict[tuple, np.ndarray] = {}
         for key, (_, d) in sorted(sizes.items()):
