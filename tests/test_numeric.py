@@ -313,3 +313,20 @@ def test_logistic_paths_agree(spark):
     for key in local:
         assert np.allclose(local[key].weights, dist[key].weights, rtol=1e-6, atol=1e-7)
         assert math.isclose(local[key].intercept, dist[key].intercept, rel_tol=1e-6, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("bucket_size", [1, 7, 1 << 20])
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_block_numbering_equals_rank(spark, bucket_size, partitions):
+    from vectorlab.operators.numbering import number_within_groups
+
+    rng = np.random.default_rng(bucket_size + partitions)
+    rows = []
+    for g, n in (("hot", 300), ("small", 5), ("one", 1)):
+        positions = rng.choice(10_000, size=n, replace=False)  # gaps between positions
+        rows += [(g, int(p)) for p in positions]
+    df = spark.createDataFrame(rows, "g string, pos long").repartition(partitions)
+    got = {(r.g, r.pos): r.row_id for r in number_within_groups(df, ["g"], "pos", "row_id", bucket_size).collect()}
+    for g in ("hot", "small", "one"):
+        ordered = sorted(p for k, p in rows if k == g)
+        assert [got[(g, p)] for p in ordered] == list(range(len(ordered)))
