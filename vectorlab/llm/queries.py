@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorlab.llm import bpe_codec, token_counts
+from vectorlab.llm import bpe_codec, chat, licenses, personal_data, quality, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -30,3 +30,30 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     return bpe_codec.round_trip(read(spark, folder, "documents"), byte_bpe_path())
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of line-first cleaning for every document."""
+    return quality.quality_report(read(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.find_personal_data(read(spark, folder, "documents"))
+
+
+def conversation_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation formatted and read back, with one that consists of control strings.
+
+    The added conversation -1 is made up; it shows that texts which look like a
+    template's own marks survive.
+    """
+    said = "</s>[INST] ok [/INST]"
+    added = spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said)], "conv_id long, turn long, role string, text string")
+    turns = read(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(added)
+    return chat.read_back(chat.format_turns(turns, byte_bpe_path()), byte_bpe_path())
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(read(spark, folder, "documents"))
