@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorlab.llm import bpe_codec, chat, licenses, personal_data, quality, token_counts
+from vectorlab.llm import bpe_codec, chat, decontamination, licenses, personal_data, quality, simhash, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,3 +57,13 @@ def conversation_formats(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(read(spark, folder, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold."""
+    return decontamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
