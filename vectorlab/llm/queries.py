@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorlab.llm import bpe_codec, chat, decontamination, licenses, personal_data, quality, simhash, token_counts
+from vectorlab.llm import bpe_codec, chat, decontamination, licenses, lm_scores, personal_data, quality, simhash, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -67,3 +67,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold."""
     return decontamination.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The language-model score of every document."""
+    return lm_scores.score_documents(read(spark, folder, "documents"))

@@ -31,6 +31,7 @@ def map_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     as_bytes: bool = False,
+    slice_chars: int = SLICE_CHARS,
 ) -> DataFrame:
     """One output row per input row: the id column as it is, then the columns of ``schema``.
 
@@ -57,7 +58,7 @@ def map_texts(
             if as_bytes:
                 column = column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary())
             sizes = column.to_pylist()
-            for a, b in slices(sizes):
+            for a, b in slices(sizes, slice_chars):
                 columns = work(sizes[a:b])
                 arrays = [batch.column(0).slice(a, b - a).cast(arrow.field(0).type)]
                 arrays += [pa.array(c, type=arrow.field(i + 1).type) for i, c in enumerate(columns)]
