@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vectorlab.llm import bpe_codec, chat, decontamination, licenses, lm_scores, personal_data, quality, simhash, token_counts
+from vectorlab.llm import bpe_codec, chat, decontamination, fuzzy_lines, licenses, lm_scores, personal_data, quality, simhash, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +72,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The language-model score of every document."""
     return lm_scores.score_documents(read(spark, folder, "documents"))
+
+
+def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return fuzzy_lines.dedup_lines(documents).select("doc_id", "n_lines", "n_removed", "text")
