@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectorlab.llm.rows import map_texts
+from vectorlab.llm.rows import batch_rows, map_texts
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = {"|", "»", "›", "•", "·", ">", "/"}
@@ -108,5 +108,6 @@ def clean_documents(documents: DataFrame, max_lost: float = 0.5, text_col: str =
     def cleaned(texts):
         return texts.map(lambda t: (r := judge(t or "", max_lost))[-2] and r[-1] or None)
 
+    batch_rows(documents)
     column = F.col(f"`{text_col}`")
     return documents.withColumn(text_col, cleaned(column.cast("string"))).where(column.isNotNull())

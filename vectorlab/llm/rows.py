@@ -8,6 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Texts in one Arrow batch. Fewer than Spark's default of 10,000, as whole documents are long.
+BATCH_ROWS = 1000
+
+
+def batch_rows(table: DataFrame, rows: int = BATCH_ROWS) -> None:
+    """Set how many rows the session sends to Python at once; holds for queries that run from now on."""
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 #: Characters of text handed to a function at once; one longer text makes a slice of its own.
 SLICE_CHARS = 4_000_000
 
@@ -32,6 +41,7 @@ def map_texts(
     text_col: str = "text",
     as_bytes: bool = False,
     slice_chars: int = SLICE_CHARS,
+    rows_at_once: int = BATCH_ROWS,
 ) -> DataFrame:
     """One output row per input row: the id column as it is, then the columns of ``schema``.
 
@@ -40,6 +50,7 @@ def map_texts(
     one. Only the two named columns are read, so other columns may have any name.
     With ``as_bytes`` the texts are passed as UTF-8 bytes.
     """
+    batch_rows(table, rows_at_once)
     kind = dict(table.dtypes)[id_col]
     rows = table.select(
         F.col(f"`{id_col}`").alias("row_id"),
