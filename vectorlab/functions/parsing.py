@@ -8,8 +8,9 @@ Rules (shared by descriptor, labelled and projection files):
   optional sign in any case; anything else makes the whole line bad;
 * an empty line is bad.
 
-The check is one regular expression over the whole line, so a good line costs one
-regex match plus one cast per field, all inside whole-stage code generation.
+The check takes one field after another out of the line by a regular expression that
+goes on where it stopped, so a line may have any number of fields. A good line leaves
+nothing behind.
 """
 
 from __future__ import annotations
@@ -20,16 +21,16 @@ from pyspark.sql import functions as F
 # One number field, white space allowed around it.
 _NUMBER = r"[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))"
 _FIELD = r"\s*" + _NUMBER + r"\s*"
-NUMBER_LINE_PATTERN = "^" + _FIELD + "(?:," + _FIELD + ")*$"
+NEXT_FIELD = r"\G" + _FIELD + ","
 
 
 def strip_trailing_commas(line: Column) -> Column:
-    return F.regexp_replace(line, r",+$", "")
+    return F.regexp_replace(line, r",+\z", "")
 
 
 def is_blank_line(line: Column) -> Column:
     """True when nothing is left after dropping trailing commas and white space."""
-    return F.regexp_replace(line, r"[,\s]+$", "") == F.lit("")
+    return F.regexp_replace(line, r"[,\s]+\z", "") == F.lit("")
 
 
 def _to_double(field: Column) -> Column:
@@ -48,7 +49,7 @@ def parse_number_list(text: Column) -> Column:
     """
     stripped = strip_trailing_commas(text)
     fields = F.split(stripped, ",", -1)
-    ok = stripped.rlike(NUMBER_LINE_PATTERN)
+    ok = F.regexp_replace(F.concat(stripped, F.lit(",")), NEXT_FIELD, "") == F.lit("")
     return F.struct(
         ok.alias("ok"),
         F.size(fields).cast("int").alias("n_fields"),

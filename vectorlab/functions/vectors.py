@@ -28,20 +28,28 @@ def all_finite(arr: Column) -> Column:
     return F.forall(arr, lambda v: ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
 
 
+def _scaled(arr: Column) -> Column:
+    largest = F.array_max(F.transform(arr, F.abs))
+    return F.transform(arr, lambda v: F.try_divide(v, largest))
+
+
 def pearson(a: Column, b: Column) -> Column:
     """Pearson correlation of two equal-length vectors within one row.
 
-    NaN when either vector is constant or holds a non-finite value. Constants are
-    detected before dividing, since ANSI division by zero raises.
+    NaN when either vector is constant or holds a non-finite value. Centred values are
+    scaled by their largest magnitude first, so very small or large ones keep their
+    squares in range.
     """
     n = F.size(a).cast("double")
     mean_a = _sum(a) / n
     mean_b = _sum(b) / n
-    da = F.transform(a, lambda v: v - mean_a)
-    db = F.transform(b, lambda v: v - mean_b)
+    da = _scaled(F.transform(a, lambda v: v - mean_a))
+    db = _scaled(F.transform(b, lambda v: v - mean_b))
     sxy = dot(da, db)
     sxx = _sum(F.transform(da, lambda v: v * v))
     syy = _sum(F.transform(db, lambda v: v * v))
     constant = (F.array_min(a) == F.array_max(a)) | (F.array_min(b) == F.array_max(b))
     bad = ~all_finite(a) | ~all_finite(b) | constant
-    return F.when(bad, F.lit(float("nan"))).otherwise(sxy / F.sqrt(sxx * syy))
+    return F.when(bad, F.lit(float("nan"))).otherwise(
+        F.coalesce(F.try_divide(sxy, F.sqrt(sxx * syy)), F.lit(float("nan")))
+    )

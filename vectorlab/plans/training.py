@@ -299,7 +299,13 @@ def run_logistic_cv(
     fold_auc = roc_auc(
         scored.where(F.col("fit") < n_folds), ["set_name", "reg_param", "fit"], "margin"
     )
-    mean_auc = fold_auc.groupBy("set_name", "reg_param").agg(F.avg("auc").alias("mean_auc"))
+    mean_auc = fold_auc.groupBy("set_name", "reg_param").agg(
+        # summed in fold order, so that equal folds give exactly equal means
+        F.array_sort(F.collect_list(F.struct("fit", "auc"))).alias("folds")
+    )
+    known = F.filter("folds.auc", lambda v: v.isNotNull())
+    total = F.aggregate(known, F.lit(0.0), lambda s, v: s + v)
+    mean_auc = mean_auc.select("set_name", "reg_param", F.try_divide(total, F.size(known)).alias("mean_auc"))
     refit = models.where(F.col("fit") == n_folds).drop("fit")
     grid = refit.select("set_name", "reg_param").join(mean_auc, ["set_name", "reg_param"], "left")
     preference = F.struct(
