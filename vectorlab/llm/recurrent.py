@@ -62,17 +62,22 @@ class GatedModel:
                 out[rows] += inside[np.arange(len(rows)), words[rows] % self.size]
         return out
 
-    def train(self, stream: np.ndarray, end: int, lanes: int = 64, window: int = 24, rate: float = 0.01) -> None:
-        """One pass of Adam over a stream of words cut into parallel lanes."""
+    def train(self, stream: np.ndarray, end: int, lanes: int = 64, window: int = 24, rate: float = 0.01, updates: int = 300) -> None:
+        """Adam over a stream of words cut into parallel lanes.
+
+        The stream is passed once, or as often as ``updates`` needs.
+        """
         length = len(stream) // lanes
         if not length:
             return
         data = stream[: lanes * length].reshape(lanes, length)
         before = np.hstack([np.full((lanes, 1), self.n_words), np.where(data == end, self.n_words, data)[:, :-1]])
-        h = np.zeros((lanes, self.hidden), np.float32)
+        starts = list(range(0, length, window))
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for t, start in enumerate(range(0, length, window), 1):
+        for t, start in enumerate(starts * -(-updates // len(starts)), 1):
+            if not start:
+                h = np.zeros((lanes, self.hidden), np.float32)
             steps, states = [], []
             for i in range(start, min(start + window, length)):
                 h = h * (before[:, i] != self.n_words)[:, None]

@@ -67,6 +67,7 @@ def block_masks(distance: int, extra: int = 2) -> list[int]:
 
 def star_links(bits: np.ndarray, ids: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same fingerprints as all pairs within the distance, one per member at most."""
+    bits = np.ascontiguousarray(bits).view(np.uint64)  # bitwise_count takes a signed number's absolute value
     label, n, size = np.arange(len(bits)), len(bits), 64
     nodes = [slice(i, min(i + size, n)) for i in range(0, n, size)]
     every = np.array([np.bitwise_and.reduce(bits[s]) for s in nodes])
