@@ -19,6 +19,8 @@ least-squares scores are unbounded, and logistic predictions are hard 0/1.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from vectorlab.functions.vectors import dot
 from vectorlab.operators.descent import (
+    MAX_ITER,
     least_squares_descent,
     least_squares_divergence,
     score_linear,
@@ -95,14 +98,14 @@ class LinearRun:
         )
 
 
-def _prepared(examples: DataFrame, fraction: float) -> DataFrame:
-    projected = projected_examples(examples)
+def _prepared(examples: DataFrame, fraction: float, k: int = N_COMPONENTS) -> DataFrame:
+    projected = projected_examples(examples, k)
     return with_split(projected).withColumn(
         "is_train", F.col("u") < F.lit(fraction)
     ).select("set_name", "row_id", "label", "projected", "is_train")
 
 
-def _materialised_split(examples: DataFrame, fraction: float) -> DataFrame:
+def _materialised_split(examples: DataFrame, fraction: float, k: int = N_COMPONENTS) -> DataFrame:
     """Projected, split examples, checkpointed for the fit.
 
     The parsed examples feed the component fit (moments, covariance) and the
@@ -111,14 +114,13 @@ def _materialised_split(examples: DataFrame, fraction: float) -> DataFrame:
     """
     cached = examples.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return reliable(_prepared(cached, fraction), ROWS_PER_TASK)
+        return reliable(_prepared(cached, fraction, k), ROWS_PER_TASK)
     finally:
         cached.unpersist()
 
 
-def _test_scores(prepared: DataFrame, weights: DataFrame) -> DataFrame:
+def _test_scores(prepared: DataFrame, weights: DataFrame, k: int = N_COMPONENTS) -> DataFrame:
     test = prepared.where(~F.col("is_train"))
-    k = N_COMPONENTS
     zeros = F.array_repeat(F.lit(0.0), k)
     joined = test.join(weights.select("set_name", "weights"), "set_name", "left")
     return joined.select(
@@ -129,12 +131,22 @@ def _test_scores(prepared: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def run_svm(examples: DataFrame, trace: bool = False) -> LinearRun:
-    prepared = _materialised_split(examples, 0.6)
+def run_svm(
+    examples: DataFrame,
+    trace: bool = False,
+    k: int = N_COMPONENTS,
+    fraction: float = 0.6,
+    iterations: int = MAX_ITER,
+) -> LinearRun:
+    """SVM on ``k`` components; ``fraction`` of the rows train, for at most ``iterations`` steps."""
+    return _fit_svm(_materialised_split(examples, fraction, k), trace, k, iterations)
+
+
+def _fit_svm(prepared: DataFrame, trace: bool, k: int, iterations: int) -> LinearRun:
     weights, steps = svm_descent(
-        prepared.where("is_train"), SET, "projected", "label", trace=trace, materialize=False
+        prepared.where("is_train"), SET, "projected", "label", iterations, trace=trace, materialize=False
     )
-    return LinearRun(prepared, weights, _test_scores(prepared, weights), steps)
+    return LinearRun(prepared, weights, _test_scores(prepared, weights, k), steps)
 
 
 def run_least_squares(examples: DataFrame) -> LinearRun:
@@ -238,6 +250,48 @@ def model_save_svm(
     return store_and_check(run, "svm", path or scratch_path(spark, "svm-models"), mode)
 
 
+def svm_model_roundtrip_scores(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Test-row scores from SVMs that were saved to the model table and loaded again.
+
+    A model without a threshold gives raw margins, one with a threshold 0/1 predictions.
+    """
+    run = run_svm(labelled_examples(spark, folder))
+    path = path or scratch_path(spark, "svm-models")
+    save_models(model_rows(run.weights, "svm", intercept=0.0, threshold=None), path)
+    scored = run.examples.where(~F.col("is_train")).join(load_models(spark, path), "set_name")
+    margin = dot(F.col("projected"), F.col("weights")) + F.col("intercept")
+    score = F.when(F.col("threshold").isNull(), margin).otherwise((margin > F.col("threshold")).cast("double"))
+    return scored.select("set_name", "row_id", "label", score.alias("score"))
+
+
+def svm_parameter_sweep(
+    spark: SparkSession, folder: str, components=(8, 10), shares=(0.6, 0.7), limits=(10, 100)
+) -> DataFrame:
+    """SVM metrics per set for every combination of component count, training share and step limit."""
+    examples = reliable(labelled_examples(spark, folder))
+    runs = []
+    for k, share in product(components, shares):
+        prepared = _materialised_split(examples, share, k)
+        for limit in limits:
+            run = _fit_svm(prepared, False, k, limit)
+            runs.append(
+                run.metrics()
+                .join(run.weights.select("set_name", "iterations"), "set_name")
+                .select(
+                    "set_name",
+                    F.lit(k).alias("n_components"),
+                    F.lit(share).alias("train_share"),
+                    F.lit(limit).alias("max_iterations"),
+                    "iterations",
+                    "n_train",
+                    "n_test",
+                    "auc",
+                    "test_mse",
+                )
+            )
+    return reduce(DataFrame.unionByName, runs)
+
+
 # --------------------------------------------------------------------------- logistic
 
 
@@ -272,11 +326,15 @@ def run_logistic_cv(
     reg_params=GRID,
     n_folds: int = N_FOLDS,
     pca_k: int | None = None,
+    train_when: str = "train_70",
 ) -> LogisticRun:
-    """Cross-validated logistic regression per set (see module docstring)."""
+    """Cross-validated logistic regression per set (see module docstring).
+
+    Rows for which the column ``train_when`` is false are only predicted.
+    """
     tagged = reliable(
         with_fold(with_split(examples)).select(
-            "set_name", "row_id", "label", "features", "train_70", "fold"
+            "set_name", "row_id", "label", "features", F.col(train_when).alias("train_70"), "fold"
         )
     )
     train = tagged.where("train_70")
@@ -362,15 +420,27 @@ def logreg_cv_pca_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Test metrics of the SVM, least-squares and logistic jobs on every labelled set."""
-    # each run materialises its own inputs, so the parsed examples are cached
-    # only while the three runs start and are released afterwards
-    examples = labelled_examples(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        svm_run = run_svm(examples)
-        lin_run = run_least_squares(examples)
-        log_run = run_logistic_cv(examples)
-    finally:
-        examples.unpersist()
+    return evaluate_examples(labelled_examples(spark, folder))
+
+
+def evaluate_examples(
+    examples: DataFrame,
+    k: int = N_COMPONENTS,
+    svm_share: float = 0.6,
+    iterations: int = MAX_ITER,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Test metrics of all three models on examples, which are parsed once.
+
+    With ``model_path``, each set's SVM is saved there. The component count, training
+    share and step limit are those of the SVM.
+    """
+    examples = reliable(examples)
+    svm_run = run_svm(examples, k=k, fraction=svm_share, iterations=iterations)
+    if model_path is not None:
+        save_models(model_rows(svm_run.weights, "svm"), model_path)
+    lin_run = run_least_squares(examples)
+    log_run = run_logistic_cv(examples)
     svm = svm_run.metrics().withColumn("job", F.lit("svm"))
     lin = lin_run.metrics().withColumn("job", F.lit("linreg"))
     log = log_run.metrics().select(
