@@ -111,3 +111,17 @@ def test_online_svm_first_update_is_mean_signed_example(spark):
     for name, vecs in per_set.items():
         assert got[name].n_updates == 1 and got[name].n_rows == len(vecs)
         assert np.allclose(got[name].weights, np.mean(vecs, axis=0), rtol=1e-10, atol=1e-12)
+
+
+def test_online_svm_learns_a_replayed_batch_once(spark, tmp_path):
+    folder, state = data_dir("sf0.001"), tmp_path / "state"
+    first = sorted(map(tuple, jobs.online_svm_stream(spark, folder, str(state)).collect()))
+    # Without its commit entry the last batch counts as unfinished and runs again.
+    commits = state / "checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    again = sorted(map(tuple, jobs.online_svm_stream(spark, folder, str(state)).collect()))
+    assert first and last.exists() and [r[3:] for r in again] == [r[3:] for r in first]
+    for a, b in zip(first, again):
+        assert b[2] == pytest.approx(a[2], rel=1e-9)
