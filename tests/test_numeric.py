@@ -253,15 +253,15 @@ def test_approximate_components_within_stated_error(spark):
                 assert abs(v[c] @ vectors[:, c]) >= 0.99
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10**9])
-def test_partial_sums_agree_on_both_paths(spark, direct_limit):
+@pytest.mark.parametrize("fan_in", [2, 3, 64])
+def test_partial_sums_are_whole_at_any_tree_depth(spark, fan_in):
     from vectorlab.operators.reduce import pack, sum_by_key
 
-    rows = [(f"k{i % 5}", i % 3, pack(np.arange(4.0) * i)) for i in range(40)]
-    df = spark.createDataFrame(rows, "k string, j int, _v binary").repartition(4)
-    got = sum_by_key(df, ["k", "j"], 4, 15, 4, direct_limit=direct_limit)
+    rows = [(f"k{i % 5}", i % 3, pack(np.arange(4.0) * i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, j int, _v binary").repartition(9)
+    got = sum_by_key(df, ["k", "j"], 9, 15, fan_in)
     for (k, j), vec in got.items():
-        ids = [i for i in range(40) if f"k{i % 5}" == k and i % 3 == j]
+        ids = [i for i in range(200) if f"k{i % 5}" == k and i % 3 == j]
         assert np.allclose(vec, np.arange(4.0) * sum(ids))
     assert len(got) == 15
 
@@ -283,36 +283,34 @@ def test_exact_median_matches_numpy(spark, bucket_rows):
         assert math.isclose(got[g], float(np.median(vals)), rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_svm_paths_agree(spark):
-    ex = labelled_pca_examples_split(spark, data_dir("odd"), 0.6).where("is_train")
-    w_local, tr_local = svm_descent(ex, trace=True)
-    w_dist, tr_dist = svm_descent(ex, trace=True, local_rows=0)
-    a = {r.set_name: (r.weights, r.iterations) for r in w_local.collect()}
-    b = {r.set_name: (r.weights, r.iterations) for r in w_dist.collect()}
-    assert a.keys() == b.keys()
-    for key in a:
-        assert a[key][1] == b[key][1]
-        assert np.allclose(a[key][0], b[key][0], rtol=1e-9, atol=1e-12)
-    ta = sorted((r.set_name, r.t, r.objective) for r in tr_local.collect())
-    tb = sorted((r.set_name, r.t, r.objective) for r in tr_dist.collect())
-    assert [x[:2] for x in ta] == [x[:2] for x in tb]
-    assert np.allclose([x[2] for x in ta], [x[2] for x in tb], rtol=1e-9)
+def test_svm_trace_states_the_objective(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(90, 3))
+    y = (x[:, 0] > 0.2).astype(float)
+    df = spark.createDataFrame([("s", a.tolist(), float(b)) for a, b in zip(x, y)], "set_name string, projected array<double>, label double")
+    for parts in (1, 5):
+        weights, trace = svm_descent(df.repartition(parts), trace=True)
+        (model,) = weights.collect()
+        w, steps = _numpy_descent(x, y, True)
+        assert model.iterations == steps and np.allclose(model.weights, w, rtol=1e-8)
+        last = max(trace.collect(), key=lambda r: r.t)
+        hinge = np.maximum(0.0, 1.0 - (2 * y - 1) * (x @ w)).mean()
+        assert last.t == steps and math.isclose(last.objective, hinge + 0.005 * float(w @ w), rel_tol=1e-8)
 
 
-def test_logistic_paths_agree(spark):
+def test_logistic_fits_of_folds_equal_fits_of_their_rows(spark):
     from vectorlab.operators.split import expand_fits, with_fold, with_split
     from vectorlab.plans.training import labelled_examples
 
-    rows = expand_fits(with_fold(with_split(labelled_examples(spark, data_dir("odd")))).where("train_70"))
-    local = {(r.set_name, r.fit, r.reg_param): r for r in fit_logistic(rows, ["set_name", "fit"]).collect()}
-    dist = {
-        (r.set_name, r.fit, r.reg_param): r
-        for r in fit_logistic(rows, ["set_name", "fit"], local_values=0).collect()
-    }
-    assert local.keys() == dist.keys() and local
-    for key in local:
-        assert np.allclose(local[key].weights, dist[key].weights, rtol=1e-6, atol=1e-7)
-        assert math.isclose(local[key].intercept, dist[key].intercept, rel_tol=1e-6, abs_tol=1e-7)
+    train = with_fold(with_split(labelled_examples(spark, data_dir("odd")))).where("train_70").cache()
+    fits = fit_logistic(expand_fits(train), ["set_name", "fit"], materialize=False)
+    got = {(r.set_name, r.reg_param): r for r in fits.where("fit = 1").collect()}
+    own = {(r.set_name, r.reg_param): r for r in fit_logistic(train.where("fold != 1").repartition(7), ["set_name"]).collect()}
+    assert got.keys() == own.keys() and got
+    for key in own:
+        assert np.allclose(got[key].weights, own[key].weights, rtol=1e-6, atol=1e-7)
+        assert math.isclose(got[key].intercept, own[key].intercept, rel_tol=1e-6, abs_tol=1e-7)
+    train.unpersist()
 
 
 @pytest.mark.parametrize("bucket_size", [1, 7, 1 << 20])

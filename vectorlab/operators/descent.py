@@ -80,47 +80,6 @@ def hinge_partials(group_cols: list[str], weights: dict[tuple, np.ndarray], k: i
     return fold
 
 
-LOCAL_ROWS = 1_000_000
-
-
-def _svm_in_one_task(
-    group_cols: list[str], k: int, iterations: int, step: float, reg: float, tol: float
-):
-    """The whole recurrence for one group whose rows fit one task (size checked by the caller)."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.vstack(pdf["_x"].to_numpy()).astype(np.float64, copy=False)
-        s = pdf["_s"].to_numpy(dtype=np.float64)
-        n = float(len(s))
-        w = np.zeros(k)
-        steps: list[list[float]] = []
-        taken = iterations
-        for t in range(1, iterations + 1):
-            margin = s * (x @ w)
-            hit = margin < 1.0
-            if t > 1:
-                steps[-1][2] = np.maximum(0.0, 1.0 - margin).sum() / n + reg / 2.0 * float(w @ w)
-            grad = -(s[hit, None] * x[hit]).sum(axis=0) / n
-            eta = step / math.sqrt(t)
-            new_w = (1.0 - eta * reg) * w - eta * grad
-            change = float(np.linalg.norm(new_w - w))
-            w = new_w
-            norm = float(np.linalg.norm(w))
-            steps.append([float(t), norm, float("nan"), change])
-            if t > 1 and change < tol * max(norm, 1.0):
-                taken = t
-                break
-        margin = s * (x @ w)
-        steps[-1][2] = np.maximum(0.0, 1.0 - margin).sum() / n + reg / 2.0 * float(w @ w)
-        key = [pdf[g].iloc[0] for g in group_cols]
-        return pd.DataFrame(
-            [(*key, w.tolist(), taken, steps)],
-            columns=[*group_cols, "weights", "iterations", "steps"],
-        )
-
-    return run
-
-
 def svm_descent(
     examples: DataFrame,
     group_cols: Sequence[str] = ("set_name",),
@@ -132,14 +91,12 @@ def svm_descent(
     tol: float = TOLERANCE,
     trace: bool = False,
     materialize: bool = True,
-    local_rows: int = LOCAL_ROWS,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Fit SVM weights per group on ``examples`` (all rows are training rows).
 
     ``materialize=False`` skips the checkpoint when the caller's input is
-    already materialised. Groups with at most ``local_rows`` training rows (a
-    size checked from the counts, about 70 MB of 8-dim rows) run all their steps
-    in one grouped task; larger groups take one distributed pass per step. Returns ``(weights, trace)``: weights has group cols, weights ARRAY<DOUBLE>,
+    already materialised. Every step is one pass over the rows of all groups.
+    Returns ``(weights, trace)``: weights has group cols, weights ARRAY<DOUBLE>,
     iterations INT; trace (when asked) has group cols, t, weight_norm, objective,
     step_change, where objective = mean hinge loss + reg/2 * |w_t|^2.
     """
@@ -163,31 +120,6 @@ def svm_descent(
         done: dict[tuple, int] = {}
         traces: dict[tuple, list] = {key: [] for key in sizes}
 
-        small = [key for key, n in sizes.items() if n <= local_rows]
-        if small:
-            small_keys = spark.createDataFrame(small, T.StructType(key_fields))
-            local_schema = T.StructType(
-                [
-                    *key_fields,
-                    T.StructField("weights", T.ArrayType(T.DoubleType())),
-                    T.StructField("iterations", T.IntegerType()),
-                    T.StructField("steps", T.ArrayType(T.ArrayType(T.DoubleType()))),
-                ]
-            )
-            fitted = (
-                rows.join(small_keys, group_cols)
-                .groupBy(*group_cols)
-                .applyInPandas(
-                    _svm_in_one_task(group_cols, k, iterations, step, reg, tol), local_schema
-                )
-                .collect()
-            )
-            for r in fitted:
-                key = tuple(r[g] for g in group_cols)
-                weights[key] = np.asarray(r["weights"], dtype=np.float64)
-                done[key] = int(r["iterations"])
-                traces[key] = [[int(a[0]), a[1], a[2], a[3]] for a in r["steps"]]
-
         part_schema = T.StructType(
             [*key_fields, T.StructField("_v", T.BinaryType())]
         )
@@ -196,7 +128,7 @@ def svm_descent(
 
         def pass_over(active: dict[tuple, np.ndarray]):
             partials = rows.mapInPandas(hinge_partials(group_cols, active, k), part_schema)
-            sums = sum_by_key(partials, group_cols, n_tasks, len(active), k + 1)
+            sums = sum_by_key(partials, group_cols, n_tasks, len(active))
             return {key: (vec[:k], float(vec[k])) for key, vec in sums.items()}
 
         for t in range(1, iterations + 1):
@@ -220,10 +152,9 @@ def svm_descent(
             if t == iterations:
                 for key in active:
                     done.setdefault(key, t)
-        large = {key: w for key, w in weights.items() if key not in small}
-        if trace and large:
-            final = pass_over(large)
-            for key, w in large.items():
+        if trace and weights:
+            final = pass_over(weights)
+            for key, w in weights.items():
                 if traces[key]:
                     traces[key][-1][2] = final[key][1] / sizes[key] + reg / 2.0 * float(w @ w)
     finally:

@@ -60,7 +60,7 @@ def approximate_components(
     group_cols: Sequence[str] = ("set_name",),
     k: int = 8,
     oversample: int = 8,
-    max_iter: int = 40,
+    max_iter: int = 1000,
     tol: float = 1e-7,
     seed: int = 11,
     features: str = "features",
@@ -102,10 +102,9 @@ def approximate_components(
         for _ in range(max_iter):
             if not active:
                 break
-            width = max(q.size for q in active.values())
             sums = sum_by_key(
                 centred.mapInPandas(_block_partials(group_cols, active), schema),
-                group_cols, n_tasks, len(active), width,
+                group_cols, n_tasks, len(active),
             )
             nxt = {}
             for key, q in active.items():
@@ -125,6 +124,8 @@ def approximate_components(
                     continue
                 nxt[key] = np.linalg.qr(y)[0]
             active = nxt
+        if active:
+            raise RuntimeError(f"components of {len(active)} groups did not settle in {max_iter} passes")
         for key, (values, comps) in result.items():
             comps = sign_fix(comps)
             for c in range(comps.shape[1]):

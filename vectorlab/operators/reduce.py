@@ -3,15 +3,11 @@
 Iterative fits (SVM descent, logistic Newton steps) emit one partial vector per
 (task, key) and need the per-key totals on the driver to take the next step.
 Partials travel as packed float64 bytes (column ``_v``), which costs one Python
-object per partial instead of one per number. Two ways to add them up:
+object per partial instead of one per number.
 
-* when tasks x keys x vector length is small, the partials are collected as
-  they are and added with numpy: one stage per step, no shuffle;
-* otherwise the partials are shuffled by key and each task adds up its keys,
-  so the driver receives one vector per key.
-
-The choice is made from the input's partition count, the number of keys and the
-vector length, so the amount of data reaching the driver stays bounded.
+They are added as a tree: each task adds at most ``FAN_IN`` partials of a key, until
+one vector per key is left for the driver. A key that every task holds rows of
+therefore never sends all its partials to one place.
 """
 
 from __future__ import annotations
@@ -21,8 +17,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-DIRECT_LIMIT = 4_000_000  # doubles that may reach the driver unsummed
+FAN_IN = 64  # partials of one key that a task adds up
 
 
 def pack(vec: np.ndarray) -> bytes:
@@ -52,26 +49,17 @@ def _add_by_key(key_cols: list[str]):
 
 
 def sum_by_key(
-    partials: DataFrame,
-    key_cols: Sequence[str],
-    n_tasks: int,
-    n_keys: int,
-    vec_len: int = 1,
-    direct_limit: int = DIRECT_LIMIT,
+    partials: DataFrame, key_cols: Sequence[str], n_tasks: int, n_keys: int, fan_in: int = FAN_IN
 ) -> dict[tuple, np.ndarray]:
-    """Per-key sum of the packed ``_v`` vectors (about ``vec_len`` long) of ``partials``."""
-    key_cols = list(key_cols)
-    if n_tasks * max(n_keys, 1) * max(vec_len, 1) > direct_limit:
-        n_out = max(1, min(n_keys, n_tasks))
-        partials = partials.repartition(n_out, *key_cols).mapInPandas(
-            _add_by_key(key_cols), partials.schema
-        )
-    out: dict[tuple, np.ndarray] = {}
-    for r in partials.collect():
-        key = tuple(r[c] for c in key_cols)
-        vec = unpack(r["_v"])
-        if key in out:
-            out[key] += vec
-        else:
-            out[key] = vec
-    return out
+    """Per-key sum of the packed ``_v`` vectors that ``n_tasks`` partitions hold for ``n_keys`` keys."""
+    slots = [*key_cols, "_slot"]
+    partials = partials.select(*key_cols, F.spark_partition_id().alias("_slot"), "_v")
+    left = n_tasks
+    while True:
+        left = -(-left // fan_in)
+        partials = partials.withColumn("_slot", F.floor(F.col("_slot") / fan_in).cast("int"))
+        tasks = max(1, min(n_keys * left, n_tasks))
+        partials = partials.repartition(tasks, *slots).mapInPandas(_add_by_key(slots), partials.schema)
+        if left <= 1:
+            break
+    return {tuple(r[c] for c in key_cols): unpack(r["_v"]) for r in partials.collect()}

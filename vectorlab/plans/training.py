@@ -47,7 +47,7 @@ from vectorlab.operators.pca import N_COMPONENTS, apply_pca, fit_pca
 from vectorlab.operators.split import N_FOLDS, expand_fits, with_fold, with_split
 from vectorlab.sources.models import load_models, model_rows, save_models
 from vectorlab.plans.combine import combine_lines
-from vectorlab.sources.storage import ROWS_PER_TASK, reliable, scratch_path
+from vectorlab.sources.storage import reliable, scratch_path
 from vectorlab.sources.tables import read_lines
 from vectorlab.sources.text import write_labelled_text
 
@@ -114,7 +114,7 @@ def _materialised_split(examples: DataFrame, fraction: float, k: int = N_COMPONE
     """
     cached = examples.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return reliable(_prepared(cached, fraction, k), ROWS_PER_TASK)
+        return reliable(_prepared(cached, fraction, k), resize=True)
     finally:
         cached.unpersist()
 
@@ -203,23 +203,14 @@ def linreg_divergence_check(spark: SparkSession, folder: str) -> DataFrame:
 def store_and_check(
     run: LinearRun, kind: str, path: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Save the run's models, reload them and verify they reproduce the test scores."""
+    """Save the run's models, reload them and verify that they are the same."""
     spark = run.weights.sparkSession
     models = model_rows(run.weights, kind, intercept=0.0, threshold=None)
     save_models(models, path, mode)
     loaded = load_models(spark, path)
-    rescored = score_linear(
-        run.examples.where(~F.col("is_train")), loaded, SET, "projected", "score_loaded"
-    )
-    bad = (
-        rescored.join(run.test_scores.select("set_name", "row_id", "score"), ["set_name", "row_id"])
-        .where(~F.col("score").eqNullSafe(F.col("score_loaded")))
-        .count()
-    )
-    if bad:
-        raise RuntimeError(f"reloaded models changed {bad} test scores")
-    if loaded.where(F.col("threshold").isNotNull()).count():
-        raise RuntimeError("a cleared threshold did not survive the round trip")
+    parts = ["set_name", "weights", "intercept", "threshold"]
+    if models.select(parts).exceptAll(loaded.select(parts)).count():
+        raise RuntimeError("models changed when they were stored and loaded again")
     return loaded
 
 
@@ -335,7 +326,8 @@ def run_logistic_cv(
     tagged = reliable(
         with_fold(with_split(examples)).select(
             "set_name", "row_id", "label", "features", F.col(train_when).alias("train_70"), "fold"
-        )
+        ),
+        resize=True,
     )
     train = tagged.where("train_70")
     test = tagged.where(~F.col("train_70"))
@@ -352,7 +344,8 @@ def run_logistic_cv(
         fit_rows = apply_pca(wide, model, keys, out="z")
         scored_rows = apply_pca(scored_rows, model, keys, out="z")
         feat = "z"
-    models = fit_logistic(fit_rows, keys, reg_params, features=feat)
+    # Raw rows are stored once, and each pass deals them to the fits that use them.
+    models = fit_logistic(fit_rows, keys, reg_params, features=feat, materialize=pca_k is not None)
     scored = scored_rows.join(models, keys).withColumn("margin", _margin(feat))
     fold_auc = roc_auc(
         scored.where(F.col("fit") < n_folds), ["set_name", "reg_param", "fit"], "margin"

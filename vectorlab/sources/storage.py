@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,10 +35,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/vectorlab-{name}-{uuid.uuid4().hex}"
 
 
-ROWS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 64 << 20
 
 
-def reliable(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: its numbers and the elements of its arrays."""
+    arrays = [c for c, kind in df.dtypes if kind.startswith("array")]
+    return sum((8 * F.greatest(F.size(c), F.lit(0)) for c in arrays), F.lit(16 * len(df.columns)))
+
+
+def reliable(df: DataFrame, resize: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and keep it cached.
 
     The rows are computed once: they are cached first, so writing the checkpoint
@@ -45,22 +52,19 @@ def reliable(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     reads from the checkpoint (which is what survives executor loss) and is
     itself cached for the repeated passes of an iterative fit.
 
-    With ``rows_per_task``, the rows are first coalesced (no shuffle) to about
-    that many per partition: each pass of an iterative fit then runs as many
-    tasks as the data needs, not as many as the upstream shuffle produced.
+    With ``resize``, the rows are first coalesced (no shuffle) to partitions of about
+    ``BYTES_PER_TASK``: each pass of an iterative fit then runs as many tasks as the
+    data needs, not as many as the upstream shuffle produced.
     """
     checkpoint_root(df.sparkSession)
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if rows_per_task:
-        n_rows = staged.count()
-        wanted = max(1, -(-n_rows // rows_per_task))
+    sized = staged
+    if resize:
+        n_bytes = staged.agg(F.sum(_row_bytes(staged).cast("long"))).first()[0] or 0
+        wanted = max(1, -(-n_bytes // BYTES_PER_TASK))
         if wanted < staged.rdd.getNumPartitions():
-            staged_small = staged.coalesce(wanted)
-        else:
-            staged_small = staged
-    else:
-        staged_small = staged
-    saved = staged_small.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+            sized = staged.coalesce(wanted)
+    saved = sized.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     saved.count()
     staged.unpersist()
     return saved
