@@ -12,7 +12,7 @@ from vectorlab.operators.parse import parse_desc_vectors, parse_meta_labels
 from vectorlab.plans.combine import combine_job
 from vectorlab.plans.components import pca_loadings
 from vectorlab.plans.stored import score_stored_models
-from vectorlab.plans.upsert import merge_day, upsert_desc_vectors, vector_store, vectors
+from vectorlab.plans.upsert import load_day, merge_day, upsert_desc_vectors, vector_store, vectors
 from vectorlab.reference import reference_sql
 from vectorlab.sources.tables import read_lines
 from vectorlab.streaming import jobs
@@ -70,6 +70,41 @@ def test_reapplying_a_day_changes_nothing(spark):
     assert_same_rows(once, _rows(parse_desc_vectors(spark, data_dir("odd"))), 2)
 
 
+def test_merging_resumes_after_some_days_in_any_time_zone(spark, tmp_path):
+    lines = read_lines(spark, data_dir("odd"), "desc_lines")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        days = sorted(r[0] for r in lines.select(load_day(lines)).distinct().collect())
+        for day in days[:3]:
+            merge_day(vector_store(spark, str(tmp_path / "t")), lines, day)
+        got = _rows(upsert_desc_vectors(spark, data_dir("odd"), str(tmp_path / "t")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same_rows(got, _rows(parse_desc_vectors(spark, data_dir("odd"))), 2)
+    assert {p.name for p in (tmp_path / "t").glob("batch_id=*")} == {f"batch_id={day}" for day in days}
+
+
+def test_streams_accept_empty_tables(spark, tmp_path):
+    for table in ("desc_lines", "meta_lines", "labelled_lines"):
+        read_lines(spark, data_dir("odd"), table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    streams = (
+        jobs.stream_parse_desc, jobs.stream_meta_labels, jobs.stream_combine, jobs.stream_pca_refresh,
+        jobs.online_svm_stream, upsert_desc_vectors,
+    )
+    for stream in streams:
+        assert stream(spark, str(tmp_path)).count() == 0
+
+
+def test_files_that_arrive_in_several_batches_equal_one_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    lines = spark.read.parquet(f"{data_dir('odd')}/desc_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "desc_lines.parquet"))
+    got = _rows(jobs.stream_parse_desc(spark, str(tmp_path), str(tmp_path / "state")))
+    assert_same_rows(got, _rows(parse_desc_vectors(spark, data_dir("odd"))), 2)
+    assert len(list((tmp_path / "state" / "rows").glob("batch_id=*"))) == 3
+
+
 def test_online_svm_counts_every_usable_row(spark):
     out = {r.set_name: r for r in jobs.online_svm_stream(spark, data_dir("odd")).collect()}
     assert out and all(r.n_updates >= 1 and len(r.weights) == r.width for r in out.values())
