@@ -55,11 +55,13 @@ def sum_by_key(
     slots = [*key_cols, "_slot"]
     partials = partials.select(*key_cols, F.spark_partition_id().alias("_slot"), "_v")
     left = n_tasks
-    while True:
+    while left > 1:
         left = -(-left // fan_in)
         partials = partials.withColumn("_slot", F.floor(F.col("_slot") / fan_in).cast("int"))
         tasks = max(1, min(n_keys * left, n_tasks))
         partials = partials.repartition(tasks, *slots).mapInPandas(_add_by_key(slots), partials.schema)
-        if left <= 1:
-            break
-    return {tuple(r[c] for c in key_cols): unpack(r["_v"]) for r in partials.collect()}
+    out: dict[tuple, np.ndarray] = {}
+    for r in partials.collect():
+        key = tuple(r[c] for c in key_cols)
+        out[key] = out[key] + unpack(r["_v"]) if key in out else unpack(r["_v"])
+    return out
