@@ -27,8 +27,10 @@ DIGIT = re.compile(r"[0-9]")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Loose proposals: any grouped number, and spelled-out mail addresses.
-NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9])+(?![0-9A-Za-z])")
+#: Loose proposals: neighbouring groups of digits, and spelled-out mail addresses.
+GROUP = re.compile(r"[0-9]+")
+GAP = re.compile(r"[ ().-]{1,2}")
+MOST_DIGITS = 19
 SPELLED = re.compile(r"(?<![\w.])[\w.+-]{1,64} ?[\[(]? ?at ?[\])]? ?[\w-]{1,63}(?: ?[\[(]? ?dot ?[\])]? ?[\w-]{2,24})+", re.A)
 CONTEXT = {
     "email": ("mail", "contact", "write", "reach"),
@@ -72,13 +74,33 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def number_runs(text: str) -> list[tuple[int, int, int]]:
+    """(start, end, digits) of every run of neighbouring digit groups, overlaps included."""
+    groups = [m.span() for m in GROUP.finditer(text)]
+    found = []
+    for i, (start, _) in enumerate(groups):
+        if start and text[start - 1] in "+(":
+            if start == 1 or not (text[start - 2].isascii() and text[start - 2].isalnum()):
+                start -= 1
+        elif start and text[start - 1].isascii() and text[start - 1].isalpha():
+            continue
+        digits = 0
+        for j in range(i, len(groups)):
+            a, b = groups[j]
+            digits += b - a
+            if digits > MOST_DIGITS or j > i and not GAP.fullmatch(text, groups[j - 1][1], a):
+                break
+            if digits > 1 and not (text[b : b + 1].isascii() and text[b : b + 1].isalpha()):
+                found.append((start, b, digits))
+    return found
+
+
 def proposals(text: str) -> list[tuple[int, int, int]]:
     """Loose candidates of every kind; they may overlap each other and the strict spans."""
     found = []
     if DIGIT.search(text):
-        for m in NUMBER.finditer(text):
-            n = len(digits_of(m[0]))
-            found += [(k, *m.span()) for k, ok in ((1, m[0].count(".") == 3 and n <= 12), (2, 13 <= n <= 19), (3, 7 <= n <= 15)) if ok]
+        for a, b, n in number_runs(text):
+            found += [(k, a, b) for k, ok in ((1, n <= 12 and text.count(".", a, b) == 3), (2, 13 <= n <= 19), (3, 7 <= n <= 15)) if ok]
     if "dot" in text:
         found += [(0, *m.span()) for m in SPELLED.finditer(text)]
     return found
@@ -115,21 +137,37 @@ def examples(text: str) -> list[tuple[int, float, list[float]]]:
     """(kind, label, features) of the candidates in one text.
 
     True are the strict spans, and their rewritings in the same place if a word nearby
-    names the kind. False are the other candidates and rewritings without such a word.
+    names the kind. False are the other candidates, rewritings without such a word, and
+    spans that cut a rewriting or join it with its neighbour.
     """
     strict = strict_spans(text)
     out = [(k, 1.0, features(text, k, a, b)) for k, a, b in strict]
-    for k, a, b in proposals(text):
-        if not any(a < d and c < b for _, c, d in strict):
-            out.append((k, 0.0, features(text, k, a, b)))
     for k, a, b in strict:
         for new in rewritten(k, text[a:b]):
             for label, lead in ((1.0, f" {CONTEXT[KINDS[k]][0]} "), (0.0, " ")):
                 placed = text[max(0, a - 40) : a] + lead
-                out.append((k, label, features(placed + new + text[b : b + 1], k, len(placed), len(placed) + len(new))))
+                if not label and any(w in placed[-40:].lower() for w in CONTEXT[KINDS[k]]):
+                    continue
+                at, end = len(placed), len(placed) + len(new)
+                out.append((k, label, features(placed + new + text[b : b + 1], k, at, end)))
+                if label and k:
+                    twice = f"{placed}{new} {new}"
+                    whole = {(at, end), (end + 1, len(twice))}
+                    near = [(c, d) for kind, c, d in proposals(twice) if kind == k and d > at]
+                    out += [(k, float((c, d) in whole), features(twice, k, c, d)) for c, d in near]
+    taken = covered(text, strict)
+    out += [(k, 0.0, features(text, k, a, b)) for k, a, b in proposals(text) if not any(taken[a:b])]
     return out
 
 
+def covered(text: str, spans: list[tuple[int, int, int]]) -> bytearray:
+    """One byte per character, 1 inside the spans."""
+    marks = bytearray(len(text))
+    for _, a, b in spans:
+        marks[a:b] = b"\1" * (b - a)
+    return marks
+
+
 class SpanModel:
     """One set of boosted trees and one threshold for each kind of span."""
 
@@ -152,16 +190,17 @@ class SpanModel:
 
     def chosen(self, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """The proposals worth a redaction that touch no span already taken, best first."""
-        rated = []
-        for k, a, b in proposals(text):
-            if k in self.trees and not any(a < d and c < b for _, c, d in taken):
-                p = float(self.trees[k].predict(np.array([features(text, k, a, b)], float))[0])
-                if p >= self.threshold[k]:
-                    rated.append((-p, k, a, b))
+        marks, rated = covered(text, taken), []
+        free = [(k, a, b) for k, a, b in proposals(text) if k in self.trees and not any(marks[a:b])]
+        for kind in {k for k, _, _ in free}:
+            own = [x for x in free if x[0] == kind]
+            scores = self.trees[kind].predict(np.array([features(text, *x) for x in own], float))
+            rated += [(-p, *x) for p, x in zip(scores.tolist(), own) if p >= self.threshold[kind]]
         added: list[tuple[int, int, int]] = []
         for _, k, a, b in sorted(rated):
-            if not any(a < d and c < b for _, c, d in added):
+            if not any(marks[a:b]):
                 added.append((k, a, b))
+                marks[a:b] = b"\1" * (b - a)
         return added
 
 
