@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Texts in one Arrow batch. Fewer than Spark's default of 10,000, as whole documents are long.
@@ -76,3 +77,15 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return rows.mapInArrow(run, out_schema)
+
+
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send ``rows`` rows at once to Python in the jobs that run inside this block."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, old)
