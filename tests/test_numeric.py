@@ -303,8 +303,12 @@ def test_logistic_fits_of_folds_equal_fits_of_their_rows(spark):
     from vectorlab.plans.training import labelled_examples
 
     train = with_fold(with_split(labelled_examples(spark, data_dir("odd")))).where("train_70").cache()
-    fits = fit_logistic(expand_fits(train), ["set_name", "fit"], materialize=False)
+    fits = fit_logistic(expand_fits(train), ["set_name", "fit"])
     got = {(r.set_name, r.reg_param): r for r in fits.where("fit = 1").collect()}
+    folded = fit_logistic(train, ["set_name"], fold="fold", n_folds=3).collect()
+    same = {(r.set_name, r.fit, r.reg_param): r.weights for r in folded}
+    for r in fits.collect():
+        assert np.allclose(same[r.set_name, r.fit, r.reg_param], r.weights, rtol=1e-6, atol=1e-7)
     own = {(r.set_name, r.reg_param): r for r in fit_logistic(train.where("fold != 1").repartition(7), ["set_name"]).collect()}
     assert got.keys() == own.keys() and got
     for key in own:
@@ -328,3 +332,39 @@ def test_block_numbering_equals_rank(spark, bucket_size, partitions):
     for g in ("hot", "small", "one"):
         ordered = sorted(p for k, p in rows if k == g)
         assert [got[(g, p)] for p in ordered] == list(range(len(ordered)))
+
+
+def test_fold_whose_model_sees_one_class_counts_half(spark):
+    """All positive rows lie in fold 0, so its model sees none and ranks all rows equal."""
+    from vectorlab.functions.hashing import hash_fold, unit_hash
+    from vectorlab.plans.training import run_logistic_cv
+
+    ids = spark.range(400).select(F.col("id").alias("row_id"), hash_fold(F.col("id"), 3, 11).alias("fold"), unit_hash(F.col("id"), "split", 11).alias("u"))
+    rows = ids.select(
+        F.lit("s").alias("set_name"),
+        "row_id",
+        ((F.col("fold") == 0) & (F.col("row_id") % 2 == 0)).cast("double").alias("label"),
+        F.array(F.sin("row_id"), F.cos("row_id")).alias("features"),
+    )
+    run = run_logistic_cv(rows)
+    assert [r.mean_auc for r in run.grid.collect()] == [0.5, 0.5]
+    chosen = run.metrics().first()
+    assert (chosen.cv_auc, chosen.reg_param) == (0.5, 0.1)
+
+
+@pytest.mark.parametrize("partitions", [1, 90])
+def test_logistic_on_components_equals_a_fit_on_projected_rows(spark, partitions):
+    from vectorlab.operators.pca import apply_pca, fit_pca
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(500, 6)) @ rng.normal(size=(6, 6)) + 50
+    y = (x[:, 0] > x[:, 1]).astype(float)
+    schema = "set_name string, features array<double>, label double"
+    df = spark.createDataFrame([("a" if i % 3 else "b", x[i].tolist(), float(y[i])) for i in range(500)], schema).repartition(partitions)
+    got = {(r.set_name, r.reg_param): r for r in fit_logistic(df, ["set_name"], components=3).collect()}
+    model = fit_pca(df, ["set_name"], 3)
+    axes = {r.set_name: np.array(r.loadings) for r in model.collect()}
+    for r in fit_logistic(apply_pca(df, model, ["set_name"]), ["set_name"], features="projected").collect():
+        own = got[r.set_name, r.reg_param]
+        assert np.allclose(own.weights, np.array(r.weights) @ axes[r.set_name], atol=1e-7)
+        assert math.isclose(own.intercept, r.intercept, abs_tol=1e-5)

@@ -10,8 +10,8 @@ The recurrence (step 1.0, no intercept, zero start, full batch)::
 
 SVM: the hinge indicator depends on the current weights, so every step needs one
 pass over the training rows. All groups advance together: per step, every task
-folds its Arrow batches of the checkpointed input into one (k + 1)-vector per
-group with numpy (margins as ``X @ w``), and a grouped sum adds the partials.
+folds its packed blocks of rows into one (k + 1)-vector per group with numpy
+(margins as ``X @ w``), and the partials are added as a tree.
 Only the weights (groups x k doubles) travel between the driver and the tasks.
 
 Least squares: ``mean(g) = (S w - b) / n`` with ``S = sum x x^T`` and
@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vectorlab.functions.vectors import dot
-from vectorlab.operators.reduce import pack, sum_by_key
-from vectorlab.sources.storage import reliable
+from vectorlab.operators.blocks import RowBlocks
+from vectorlab.operators.kernels import hinge_sums
+from vectorlab.operators.reduce import pack
 
 SVM_REG = 0.01
 MAX_ITER = 100
@@ -44,11 +45,6 @@ def _key_fields(df: DataFrame, group_cols: list[str]) -> list[T.StructField]:
     return [f for f in df.schema.fields if f.name in group_cols]
 
 
-def _width(df: DataFrame, features: str) -> int:
-    row = df.agg(F.max(F.size(features)).alias("k")).first()
-    return int(row["k"] or 0)
-
-
 def hinge_partials(group_cols: list[str], weights: dict[tuple, np.ndarray], k: int):
     """Per task: sum of hinge subgradients (k values) and of hinge losses per group."""
 
@@ -64,11 +60,7 @@ def hinge_partials(group_cols: list[str], weights: dict[tuple, np.ndarray], k: i
                     continue
                 x = np.vstack(part["_x"].to_numpy()).astype(np.float64, copy=False)
                 s = part["_s"].to_numpy(dtype=np.float64)
-                margin = s * (x @ w)
-                hit = margin < 1.0
-                vec = np.empty(k + 1)
-                vec[:k] = -(s[hit, None] * x[hit]).sum(axis=0)
-                vec[k] = np.maximum(0.0, 1.0 - margin).sum()
+                vec = hinge_sums(x, s, w)
                 if key in acc:
                     acc[key] += vec
                 else:
@@ -90,46 +82,27 @@ def svm_descent(
     reg: float = SVM_REG,
     tol: float = TOLERANCE,
     trace: bool = False,
-    materialize: bool = True,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Fit SVM weights per group on ``examples`` (all rows are training rows).
 
-    ``materialize=False`` skips the checkpoint when the caller's input is
-    already materialised. Every step is one pass over the rows of all groups.
+    The rows are packed into blocks once, and every step is one pass over the blocks of all groups.
     Returns ``(weights, trace)``: weights has group cols, weights ARRAY<DOUBLE>,
     iterations INT; trace (when asked) has group cols, t, weight_norm, objective,
     step_change, where objective = mean hinge loss + reg/2 * |w_t|^2.
     """
     group_cols = list(group_cols)
     spark = examples.sparkSession
-    rows = examples.select(
-        *group_cols,
-        F.col(features).alias("_x"),
-        (F.lit(2.0) * F.col(label) - F.lit(1.0)).alias("_s"),
-    )
-    if materialize:
-        rows = reliable(rows)
-    try:
-        k = _width(rows, "_x")
-        key_fields = _key_fields(examples, group_cols)
-        sizes = {
-            tuple(r[g] for g in group_cols): int(r["n"])
-            for r in rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        weights = {key: np.zeros(k) for key in sizes}
+    key_fields = _key_fields(examples, group_cols)
+    with RowBlocks(examples, group_cols, features, label) as blocks:
+        shapes = blocks.shapes()
+        sizes = {key: n for key, (n, _) in shapes.items()}
+        weights = {key: np.zeros(d) for key, (_, d) in shapes.items()}
         done: dict[tuple, int] = {}
         traces: dict[tuple, list] = {key: [] for key in sizes}
 
-        part_schema = T.StructType(
-            [*key_fields, T.StructField("_v", T.BinaryType())]
-        )
-
-        n_tasks = rows.rdd.getNumPartitions()
-
-        def pass_over(active: dict[tuple, np.ndarray]):
-            partials = rows.mapInPandas(hinge_partials(group_cols, active, k), part_schema)
-            sums = sum_by_key(partials, group_cols, n_tasks, len(active))
-            return {key: (vec[:k], float(vec[k])) for key, vec in sums.items()}
+        def pass_over(active: dict[tuple, np.ndarray]) -> dict[tuple, tuple[np.ndarray, float]]:
+            sums = blocks.add_up(lambda key, x, y: {key: hinge_sums(x, 2.0 * y - 1.0, active[key])} if key in active else {})
+            return {key: (vec[:-1], float(vec[-1])) for key, vec in sums.items()}
 
         for t in range(1, iterations + 1):
             active = {key: w for key, w in weights.items() if key not in done}
@@ -157,9 +130,6 @@ def svm_descent(
             for key, w in weights.items():
                 if traces[key]:
                     traces[key][-1][2] = final[key][1] / sizes[key] + reg / 2.0 * float(w @ w)
-    finally:
-        if materialize:
-            rows.unpersist()
 
     out_schema = T.StructType(
         [

@@ -44,7 +44,7 @@ from vectorlab.operators.parse import (
     number_meta_lines,
 )
 from vectorlab.operators.pca import N_COMPONENTS, apply_pca, fit_pca
-from vectorlab.operators.split import N_FOLDS, expand_fits, with_fold, with_split
+from vectorlab.operators.split import N_FOLDS, with_fold, with_split
 from vectorlab.sources.models import load_models, model_rows, save_models
 from vectorlab.plans.combine import combine_lines
 from vectorlab.sources.storage import reliable, scratch_path
@@ -144,7 +144,7 @@ def run_svm(
 
 def _fit_svm(prepared: DataFrame, trace: bool, k: int, iterations: int) -> LinearRun:
     weights, steps = svm_descent(
-        prepared.where("is_train"), SET, "projected", "label", iterations, trace=trace, materialize=False
+        prepared.where("is_train"), SET, "projected", "label", iterations, trace=trace
     )
     return LinearRun(prepared, weights, _test_scores(prepared, weights, k), steps)
 
@@ -331,22 +331,12 @@ def run_logistic_cv(
     )
     train = tagged.where("train_70")
     test = tagged.where(~F.col("train_70"))
-    fit_rows = expand_fits(train, n_folds)
-    keys = ["set_name", "fit"]
+    models = fit_logistic(train, SET, reg_params, fold="fold", n_folds=n_folds, components=pca_k)
     # rows scored by each fit: held-out fold rows for CV fits, test rows for the refit
     scored_rows = train.withColumn("fit", F.col("fold")).unionByName(
         test.withColumn("fit", F.lit(n_folds))
     )
-    feat = "features"
-    if pca_k is not None:
-        wide = fit_rows.where(F.size("features") >= pca_k)
-        model = fit_pca(wide, keys, pca_k)
-        fit_rows = apply_pca(wide, model, keys, out="z")
-        scored_rows = apply_pca(scored_rows, model, keys, out="z")
-        feat = "z"
-    # Raw rows are stored once, and each pass deals them to the fits that use them.
-    models = fit_logistic(fit_rows, keys, reg_params, features=feat, materialize=pca_k is not None)
-    scored = scored_rows.join(models, keys).withColumn("margin", _margin(feat))
+    scored = scored_rows.join(models, ["set_name", "fit"]).withColumn("margin", _margin("features"))
     fold_auc = roc_auc(
         scored.where(F.col("fit") < n_folds), ["set_name", "reg_param", "fit"], "margin"
     )

@@ -39,9 +39,10 @@ BYTES_PER_TASK = 64 << 20
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    """About how many bytes a row takes: its numbers and the elements of its arrays."""
-    arrays = [c for c, kind in df.dtypes if kind.startswith("array")]
-    return sum((8 * F.greatest(F.size(c), F.lit(0)) for c in arrays), F.lit(16 * len(df.columns)))
+    """About how many bytes a row takes: its numbers, the elements of its arrays and its packed values."""
+    arrays = [8 * F.greatest(F.size(c), F.lit(0)) for c, kind in df.dtypes if kind.startswith("array")]
+    packed = [F.coalesce(F.length(c), F.lit(0)) for c, kind in df.dtypes if kind == "binary"]
+    return sum(arrays + packed, F.lit(16 * len(df.columns)))
 
 
 def reliable(df: DataFrame, resize: bool = False) -> DataFrame:
