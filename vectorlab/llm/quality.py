@@ -1,7 +1,8 @@
 """Line-first cleaning: judge each line, drop those that fail, then judge the document.
 
 A line fails when it reads like navigation, glued-on signs, shouting, one phrase over
-and over, known boilerplate, or has no sentence mark at all. A document is rejected
+and over, known boilerplate, or has no sentence mark at all. A sentence may run over several
+lines, so prose is judged alike however it is wrapped. A document is rejected
 when its failing lines held more than a set share of its words, when it is very short,
 or when most of its words stand in repeated three-word windows.
 """
@@ -28,7 +29,20 @@ BOILERPLATE = re.compile(
 MIN_WORDS = 50
 
 
-def line_fails(line: str) -> bool:
+def sentence_lines(lines: list[str]) -> list[bool]:
+    """For each line, whether it has a sentence mark or a sentence runs on into or out of it.
+
+    A sentence runs on when a line ends without a mark and the next one starts with a small letter.
+    """
+    marked = [SENTENCE_MARK.search(line) is not None for line in lines]
+    for i in range(len(lines) - 1):
+        end, start = lines[i].rstrip()[-1:], lines[i + 1].lstrip()[:1]
+        if end and start.islower() and not SENTENCE_MARK.match(end):
+            marked[i] = marked[i + 1] = True
+    return marked
+
+
+def line_fails(line: str, in_sentence: bool) -> bool:
     """Whether the rules drop a line; a line without words never fails."""
     words = line.split()
     n = len(words)
@@ -42,7 +56,7 @@ def line_fails(line: str) -> bool:
         return True
     if n >= 12 and len(set(words)) < 0.2 * n**0.9:
         return True  # one phrase over and over
-    if n >= 4 and not SENTENCE_MARK.search(line):
+    if n >= 4 and not in_sentence:
         return True
     return BOILERPLATE.search(line) is not None
 
@@ -68,12 +82,13 @@ def judge(text: str, max_lost: float = 0.5) -> tuple:
     # On bytes, split() cuts at exactly the six ASCII white-space characters.
     words = text.encode().split()
     seen, copies, lost, lines = set(), 0, 0, []
-    for line in text.split("\n"):
+    whole = text.split("\n")
+    for line, in_sentence in zip(whole, sentence_lines(whole)):
         own = len(line.encode().split())
         if own:
             copies += line in seen
             seen.add(line)
-            if line_fails(line):
+            if line_fails(line, in_sentence):
                 lost += own
                 continue
         lines.append(line)
@@ -108,6 +123,7 @@ def clean_documents(documents: DataFrame, max_lost: float = 0.5, text_col: str =
     def cleaned(texts):
         return texts.map(lambda t: (r := judge(t or "", max_lost))[-2] and r[-1] or None)
 
+    cleaned = cleaned.asNondeterministic()  # the filter below would run it a second time
     batch_rows(documents)
     column = F.col(f"`{text_col}`")
     return documents.withColumn(text_col, cleaned(column.cast("string"))).where(column.isNotNull())
