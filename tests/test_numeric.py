@@ -173,8 +173,8 @@ def _brute_auc(scores, labels):
     return wins / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("bucket_rows", [7, 1 << 20])
-def test_auc_matches_brute_force(spark, bucket_rows):
+@pytest.mark.parametrize("ranges", [1, 40, None])
+def test_auc_matches_brute_force(spark, ranges):
     rng = np.random.default_rng(5)
     rows = []
     for g in range(3):
@@ -182,7 +182,7 @@ def test_auc_matches_brute_force(spark, bucket_rows):
         labels = (rng.random(300) < 0.4 + 0.1 * g).astype(float)
         rows += [(f"g{g}", float(s), float(lab)) for s, lab in zip(scores, labels)]
     df = spark.createDataFrame(rows, "k string, score double, label double")
-    got = {r.k: r.auc for r in roc_auc(df, ["k"], bucket_rows=bucket_rows).collect()}
+    got = {r.k: r.auc for r in roc_auc(df, ["k"], ranges=ranges).collect()}
     binned = {r.k: r.auc for r in roc_auc_binned(df, ["k"], n_bins=1000).collect()}
     for g in range(3):
         s = np.array([r[1] for r in rows if r[0] == f"g{g}"])
@@ -266,8 +266,8 @@ def test_partial_sums_are_whole_at_any_tree_depth(spark, fan_in):
     assert len(got) == 15
 
 
-@pytest.mark.parametrize("bucket_rows", [3, 1 << 20])
-def test_exact_median_matches_numpy(spark, bucket_rows):
+@pytest.mark.parametrize("ranges", [1, 40, None])
+def test_exact_median_matches_numpy(spark, ranges):
     from vectorlab.operators.metrics import exact_median
 
     rng = np.random.default_rng(9)
@@ -277,7 +277,7 @@ def test_exact_median_matches_numpy(spark, bucket_rows):
         rows += [(g, float(v)) for v in vals]
     rows.append(("odd", None))
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r.median for r in exact_median(df, ["k"], "v", bucket_rows).collect()}
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v", ranges).collect()}
     for g in ("odd", "even", "ties", "one"):
         vals = [v for k, v in rows if k == g and v is not None]
         assert math.isclose(got[g], float(np.median(vals)), rel_tol=1e-12, abs_tol=1e-12)
@@ -368,3 +368,18 @@ def test_logistic_on_components_equals_a_fit_on_projected_rows(spark, partitions
         own = got[r.set_name, r.reg_param]
         assert np.allclose(own.weights, np.array(r.weights) @ axes[r.set_name], atol=1e-7)
         assert math.isclose(own.intercept, r.intercept, abs_tol=1e-5)
+
+
+@pytest.mark.parametrize("piece", [1, 7, 1 << 16])
+def test_covariance_does_not_depend_on_its_pieces(spark, monkeypatch, piece):
+    from vectorlab.operators import stats
+
+    monkeypatch.setattr(stats, "PIECE", piece)
+    rng = np.random.default_rng(2)
+    x = {"a": rng.normal(size=(70, 5)) + 100, "b": rng.normal(size=(9, 3)), "one": np.ones((1, 4))}
+    rows = [(k, v.tolist()) for k, m in x.items() for v in m]
+    df = spark.createDataFrame(rows, "set_name string, features array<double>").repartition(6)
+    got = {r.set_name: np.array(r.cov).reshape(r.d, r.d) for r in group_covariance(df, ["set_name"]).collect()}
+    assert got.keys() == {"a", "b"}
+    for k, cov in got.items():
+        assert np.allclose(cov, np.cov(x[k].T), atol=1e-12)

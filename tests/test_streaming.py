@@ -160,3 +160,16 @@ def test_online_svm_learns_a_replayed_batch_once(spark, tmp_path):
     assert first and last.exists() and [r[3:] for r in again] == [r[3:] for r in first]
     for a, b in zip(first, again):
         assert b[2] == pytest.approx(a[2], rel=1e-9)
+
+
+def test_hourly_loads_count_copies_that_have_a_load_time(spark, tmp_path):
+    """Each line comes without a load time first, then with one."""
+    import datetime
+
+    at = datetime.datetime(2026, 2, 3, 4, 30)
+    rows = [("s", i, "1,2", t) for t in (None, at) for i in range(40)]
+    lines = spark.createDataFrame(rows, "set_name string, line_no long, line string, loaded_at timestamp").coalesce(1)
+    for table in ("desc_lines", "meta_lines", "pca_lines", "labelled_lines"):
+        lines.limit(80 if table == "desc_lines" else 0).write.parquet(f"{tmp_path}/{table}.parquet")
+    got = jobs.stream_hourly_loads(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    assert [(r.source, r.set_name, r.n_lines) for r in got] == [("desc_lines", "s", 40)]

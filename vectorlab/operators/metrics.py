@@ -6,12 +6,10 @@ one task:
 
 1. rows collapse to (group, score) with positive and negative counts (map-side
    partial aggregation), so ties and repeated scores cost nothing;
-2. groups with many distinct scores are cut into score ranges at approximate
-   quantiles (``percentile_approx`` on a fixed grid, then thinned to one cut per
-   ``bucket_rows`` distinct scores). The cut table is small and is collected
-   once, so every later step sees the same cuts;
-3. a running sum inside each (group, range) plus the total of earlier ranges
-   gives each score's count of lower negatives.
+2. the counts are sorted once across the cluster by group and score. Every partition
+   holds a range of them, so a group of any size spreads over as many tasks as it needs;
+3. a running sum inside each (group, range) plus the total of the group's earlier
+   ranges gives each score's count of lower negatives.
 
 The binned variant assigns scores to at most ``n_bins`` quantile bins per group
 and treats each bin as one tied score; its error is bounded by the largest bin.
@@ -23,10 +21,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DEFAULT_BUCKET_ROWS = 1 << 20
-_GRID = 1024
+from vectorlab.sources.storage import checkpoint_root
 
 
 def _score_counts(scored: DataFrame, group_cols: list[str], score: str, label: str) -> DataFrame:
@@ -36,47 +32,16 @@ def _score_counts(scored: DataFrame, group_cols: list[str], score: str, label: s
     )
 
 
-def _cuts_table(
-    counts: DataFrame, group_cols: list[str], bucket_rows: int, value: str = "_score"
-) -> DataFrame:
-    """Per group, ascending cuts of ``value`` so each range holds about ``bucket_rows`` distinct values.
+def _with_ranges(counts: DataFrame, group_cols: list[str], value: str, ranges: int | None) -> DataFrame:
+    """``counts`` with ``_range``: ascending ranges of ``value`` inside each group.
 
-    Only groups with more distinct values than ``bucket_rows`` get cuts; finding
-    them is one count per group, and percentiles are computed for those groups only.
+    The ranges are the partitions of one sort. They are kept in the checkpoint folder, as
+    every later step has to see the same ones.
     """
-    spark = counts.sparkSession
-    key_schema = [f for f in counts.schema.fields if f.name in group_cols]
-    schema = T.StructType([*key_schema, T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
-    sizes = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"))
-    big = sizes.where(F.col("_distinct") > F.lit(bucket_rows)).collect()
-    if not big:
-        return spark.createDataFrame([], schema)
-    big_keys = spark.createDataFrame(
-        [tuple(r[g] for g in group_cols) + (int(r["_distinct"]),) for r in big],
-        T.StructType([*key_schema, T.StructField("_distinct", T.LongType())]),
-    )
-    grid = [i / _GRID for i in range(1, _GRID)]
-    sketches = (
-        counts.join(big_keys, group_cols)
-        .groupBy(*group_cols, "_distinct")
-        .agg(F.percentile_approx(value, grid, 10 * _GRID).alias("_grid"))
-        .collect()
-    )
-    rows = []
-    for rec in sketches:
-        n_ranges = min(_GRID, -(-int(rec["_distinct"]) // bucket_rows))
-        step = _GRID / n_ranges
-        picks = sorted({rec["_grid"][int(round(step * i)) - 1] for i in range(1, n_ranges)})
-        rows.append((*[rec[g] for g in group_cols], [float(p) for p in picks]))
-    return spark.createDataFrame(rows, schema)
-
-
-def _with_ranges(counts: DataFrame, group_cols: list[str], value: str, bucket_rows: int) -> DataFrame:
-    cuts = _cuts_table(counts, group_cols, bucket_rows, value)
-    return counts.join(cuts, group_cols, "left").withColumn(
-        "_range",
-        F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value))), F.lit(0)),
-    ).drop("_cuts")
+    checkpoint_root(counts.sparkSession)
+    keys = [*group_cols, value]
+    ordered = counts.repartitionByRange(ranges, *keys) if ranges else counts.repartitionByRange(*keys)
+    return ordered.withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
 def roc_auc(
@@ -84,16 +49,17 @@ def roc_auc(
     group_cols: Sequence[str],
     score: str = "score",
     label: str = "label",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Exact ROC area per group: group cols, auc, n_pos, n_neg.
 
     ``auc`` is null when a group lacks either class. Labels equal to 1.0 are
-    positive; anything else is negative.
+    positive; anything else is negative. ``ranges`` sets how many partitions the
+    scores are sorted into; by default the session's shuffle partitions.
     """
     group_cols = list(group_cols)
     counts = _score_counts(scored, group_cols, score, label)
-    ranged = _with_ranges(counts, group_cols, "_score", bucket_rows)
+    ranged = _with_ranges(counts, group_cols, "_score", ranges)
     per_range = ranged.groupBy(*group_cols, "_range").agg(F.sum("_neg").alias("_range_neg"))
     earlier = (
         Window.partitionBy(*group_cols)
@@ -192,13 +158,13 @@ def exact_median(
     df: DataFrame,
     group_cols: Sequence[str],
     value: str,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    ranges: int | None = None,
     out: str = "median",
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the middle two for an even count).
 
-    Nulls are ignored. Values collapse to (group, value, count); large groups are
-    cut into value ranges as in :func:`roc_auc`; running counts inside each range
+    Nulls are ignored. Values collapse to (group, value, count) and are sorted into
+    ranges as in :func:`roc_auc`; running counts inside each range
     plus the counts of earlier ranges give every distinct value's rank interval,
     and the one or two values covering the middle ranks are averaged.
     """
@@ -208,7 +174,7 @@ def exact_median(
         .groupBy(*group_cols, F.col(value).alias("_value"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    ranged = _with_ranges(counts, group_cols, "_value", bucket_rows)
+    ranged = _with_ranges(counts, group_cols, "_value", ranges)
     per_range = ranged.groupBy(*group_cols, "_range").agg(F.sum("_n").alias("_range_n"))
     earlier = (
         Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

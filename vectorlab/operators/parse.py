@@ -256,7 +256,11 @@ def classify_pca_lines(lines: DataFrame) -> DataFrame:
 
 def parse_pca_lines(spark: SparkSession, folder: str) -> DataFrame:
     """External projections: rows that parse with exactly 8 fields."""
-    parsed = classify_pca_lines(read_lines(spark, folder, "pca_lines"))
+    return good_projections(read_lines(spark, folder, "pca_lines"))
+
+
+def good_projections(lines: DataFrame) -> DataFrame:
+    parsed = classify_pca_lines(lines)
     return parsed.where(F.col("ok") & (F.col("n_fields") == PCA_WIDTH)).select(
         "set_name", "row_id", "features"
     )

@@ -6,9 +6,9 @@ Both are two-level aggregations, so no group is ever gathered in one task:
   partial step (count, mean, unbiased variance, min, max per position);
 * covariance first centres each row on its group mean (a broadcast join of the
   small means table), then every task folds its rows into one d x d Gram matrix
-  per group with numpy (BLAS ``X^T X`` on Arrow batches), and the partial
-  matrices are summed per group with ``Summarizer.sum``. The shuffle carries one
-  d x d partial per (task, group), independent of the row count.
+  per group with numpy (BLAS ``X^T X`` on Arrow batches). The matrices travel in
+  pieces of a few rows each. Every piece is summed on its own, in two steps, so no
+  task gets a whole matrix from every other one.
 
 Centring before the Gram keeps the sums well conditioned when feature means are
 large relative to their spread.
@@ -70,11 +70,15 @@ def feature_moments_long(moments: DataFrame, group_cols: Sequence[str]) -> DataF
     )
 
 
-def _gram_partials(group_cols: list[str]):
+PIECE = 1 << 16  # entries of a matrix that travel together
+SLOTS = 64  # sums of a piece that are added apart before they meet
+
+
+def _gram_partials(group_cols: list[str], piece: int):
     key_fields = group_cols
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, list] = {}
+        acc: dict[tuple, np.ndarray] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -82,16 +86,12 @@ def _gram_partials(group_cols: list[str]):
                 key = key if isinstance(key, tuple) else (key,)
                 x = np.vstack(part["centered"].to_numpy()).astype(np.float64, copy=False)
                 gram = x.T @ x
-                slot = acc.get(key)
-                if slot is None:
-                    acc[key] = [x.shape[0], gram]
-                else:
-                    slot[0] += x.shape[0]
-                    slot[1] += gram
-        rows = [
-            (*key, n, gram.ravel()) for key, (n, gram) in acc.items()
-        ]
-        yield pd.DataFrame(rows, columns=[*key_fields, "n_part", "gram"])
+                acc[key] = acc[key] + gram if key in acc else gram
+        for key, gram in acc.items():
+            step = max(1, piece // len(gram))
+            for first in range(0, len(gram), step):
+                part = gram[first : first + step].ravel()
+                yield pd.DataFrame([(*key, first, part)], columns=[*key_fields, "first_row", "gram"])
 
     return fold
 
@@ -118,13 +118,16 @@ def group_covariance(
     )
     key_schema = [f for f in vectors.schema.fields if f.name in group_cols]
     out_schema = T.StructType(
-        [*key_schema, T.StructField("n_part", T.LongType()),
+        [*key_schema, T.StructField("first_row", T.IntegerType()),
          T.StructField("gram", T.ArrayType(T.DoubleType()))]
     )
-    partials = centered.mapInPandas(_gram_partials(group_cols), out_schema)
-    summed = partials.groupBy(*group_cols).agg(
-        Summarizer.sum(array_to_vector("gram")).alias("gram")
-    )
+    sums = centered.mapInPandas(_gram_partials(group_cols, PIECE), out_schema)
+    sums = sums.withColumn("slot", F.pmod(F.spark_partition_id(), F.lit(SLOTS)))
+    for keys in ([*group_cols, "first_row", "slot"], [*group_cols, "first_row"]):
+        total = Summarizer.sum(array_to_vector("gram"))
+        sums = sums.groupBy(*keys).agg(vector_to_array(total).alias("gram"))
+    pieces = F.array_sort(F.collect_list(F.struct("first_row", "gram")))
+    summed = sums.groupBy(*group_cols).agg(F.flatten(pieces["gram"]).alias("gram"))
     return (
         summed.join(means, group_cols)
         .where(F.col("n") >= 2)
@@ -134,7 +137,7 @@ def group_covariance(
             F.size("mean").alias("d"),
             "mean",
             F.transform(
-                vector_to_array(F.col("gram")), lambda v: v / (F.col("n") - F.lit(1))
+                "gram", lambda v: v / (F.col("n") - F.lit(1))
             ).alias("cov"),
         )
     )
