@@ -149,10 +149,17 @@ def _fit_svm(prepared: DataFrame, trace: bool, k: int, iterations: int) -> Linea
     return LinearRun(prepared, weights, _test_scores(prepared, weights, k), steps)
 
 
-def run_least_squares(examples: DataFrame) -> LinearRun:
-    prepared = _materialised_split(examples, 0.7)
-    weights = least_squares_descent(prepared.where("is_train"), SET, "projected", "label")
-    return LinearRun(prepared, weights, _test_scores(prepared, weights))
+def run_least_squares(
+    examples: DataFrame, k: int = N_COMPONENTS, fraction: float = 0.7, iterations: int = MAX_ITER, step: float = 1.0
+) -> LinearRun:
+    """Least squares on ``k`` components; ``fraction`` of the rows train, for at most ``iterations`` steps."""
+    return _fit_least_squares(_materialised_split(examples, fraction, k), k, iterations, step)
+
+
+def _fit_least_squares(prepared: DataFrame, k: int, iterations: int, step: float) -> LinearRun:
+    train = prepared.where("is_train")
+    weights = least_squares_descent(train, SET, "projected", "label", k=k, iterations=iterations, step=step)
+    return LinearRun(prepared, weights, _test_scores(prepared, weights, k))
 
 
 def weights_long(weights: DataFrame) -> DataFrame:
@@ -283,6 +290,37 @@ def svm_parameter_sweep(
     return reduce(DataFrame.unionByName, runs)
 
 
+def linreg_parameter_sweep(
+    spark: SparkSession, folder: str, components=(8, 10), shares=(0.6, 0.7), limits=(10, 100), steps=(1.0, 0.1)
+) -> DataFrame:
+    """Least-squares metrics per set for every combination of settings, and whether the fit blew up."""
+    examples = reliable(labelled_examples(spark, folder))
+    runs = []
+    for k, share in product(components, shares):
+        prepared = _materialised_split(examples, share, k)
+        for limit, step in product(limits, steps):
+            run = _fit_least_squares(prepared, k, limit, step)
+            fit = least_squares_divergence(prepared.where("is_train"), run.weights, SET, "projected", "label")
+            runs.append(
+                run.metrics()
+                .join(fit.select("set_name", "iterations", "diverged"), "set_name")
+                .select(
+                    "set_name",
+                    F.lit(k).alias("n_components"),
+                    F.lit(share).alias("train_share"),
+                    F.lit(limit).alias("max_iterations"),
+                    F.lit(step).alias("step"),
+                    "iterations",
+                    "n_train",
+                    "n_test",
+                    "auc",
+                    "test_mse",
+                    "diverged",
+                )
+            )
+    return reduce(DataFrame.unionByName, runs)
+
+
 # --------------------------------------------------------------------------- logistic
 
 
