@@ -142,6 +142,31 @@ def test_line_dedup_finds_changed_words_at_every_length(spark):
         assert len(here) >= 20 and len(gone & here) >= 0.95 * len(here), size
 
 
+def test_lines_of_a_crowded_block_all_meet(spark):
+    # Made-up keys: eleven lines share a block, of which 0 and 10 stand for it; 3 and 4 are connected.
+    lines = spark.createDataFrame([(k, 100 if k < 9 else 10, [7, 100 + k]) for k in range(11)] * 2, "key long, size int, blocks array<long>")
+    shared = fuzzy_lines.shared_blocks(lines)
+    assert {(r.key, r.n, r.low, r.high) for r in shared.collect()} == {(k, 11, 0, 10) for k in range(11)}
+    groups = spark.createDataFrame([(3, 3), (4, 3)], "node long, component long")
+    want = {(a, b) for b in range(11) for a in range(b) if (a < 9) == (b < 9)} - {(3, 4)}
+    for cell in (2, 512):
+        got = [tuple(r) for r in fuzzy_lines.unconnected_pairs(shared, groups, 0.8, cell).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_line_dedup_links_copies_among_unlike_lines_with_a_common_start(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    start = "please read all of these terms with care before you go on to use this service or any part of it"
+    texts = []
+    for _ in range(60):
+        line = [start, *(word() for _ in range(8))]
+        texts += [" ".join(line), " ".join([*line[:-1], word()])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = {r.doc_id for r in fuzzy_lines.dedup_lines(docs).where("n_removed = 1").collect()}
+    assert gone == set(range(1, 120, 2))
+
+
 def test_edit_similarity_equals_the_plain_distance(spark):
     draw = random.Random(1)
     pairs = []
