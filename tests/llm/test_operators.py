@@ -307,6 +307,18 @@ def test_language_model(spark, odd, empty):
     assert lm_scores.score_documents(odd).count() == odd.count() and lm_scores.score_documents(empty).count() == 0
 
 
+def test_language_model_learns_from_every_text(spark):
+    # Made-up texts: one id in 16 has its words in another order, so a model of those alone knows nothing of the rest.
+    rng = random.Random(8)
+    few = {r.id for r in spark.range(27_500).where("pmod(xxhash64(id), 16) = 0").collect()}
+    docs = spark.createDataFrame(
+        [(i, " ".join(("dcba" if i in few else "abcd")[(k + j) % 4] for j in range(8))) for i in range(27_500) for k in [rng.randrange(4)]],
+        "doc_id long, text string",
+    )
+    got = [r for r in lm_scores.score_documents(docs).collect() if r.held_out and r.doc_id not in few]
+    assert sum(r.score for r in got) > 0.7 * sum(r.base_score for r in got)
+
+
 def test_wrapped_prose_is_judged_like_unwrapped():
     import textwrap
 
