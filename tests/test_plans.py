@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import data_dir
 from vectorlab.operators.parse import parse_desc_vectors, parse_meta_labels, quarantine_labelled_lines
 from vectorlab.plans.combine import combine_counts, combine_job
-from vectorlab.plans.components import pca_compare_job, pca_project_desc
+from vectorlab.plans.components import covariance_matrix, pca_compare_job, pca_project_desc
 from vectorlab.plans.reports import load_audit, width_profile
 from vectorlab.plans.training import labelled_examples, run_least_squares, run_svm
 
@@ -47,3 +47,16 @@ def test_linear_jobs_keep_labels_without_self_join(spark, run):
     # the only join is with the small per-set weights table, and it is broadcast
     assert plan.count("Join [") == 1
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("query, joins", [(parse_desc_vectors, 0), (covariance_matrix, 1), (pca_project_desc, 1)], ids=lambda x: getattr(x, "__name__", ""))
+def test_rows_are_not_shuffled_by_set(spark, query, joins):
+    # Without broadcasts chosen by size, only the sums of the covariance still meet the means in a shuffle.
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = query(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, old)
+    assert plan.count("SortMergeJoin") == joins
