@@ -53,3 +53,11 @@ def test_positions_need_no_shuffle_of_the_text(spark, tmp_path):
     rows = read_text_positions(spark, str(tmp_path / "t"))
     assert "Window" not in _plan(rows).split("BroadcastExchange")[0]
     assert all(int(r.line.split(",")[0]) == r.row_id * SETS + int(r.set_name[1:]) for r in rows.collect())
+
+
+def test_load_days_are_written_to_few_files(spark, tmp_path, many_tasks):
+    store = vector_store(spark, str(tmp_path / "days"))
+    merge_all_days(store, _lines(spark).union(_lines(spark)))
+    folders = 3 * SETS // 3  # each set's lines come on one day
+    assert len(glob.glob(f"{tmp_path}/days/*/*/part-*")) < folders + TASKS
+    assert store.current().count() == 600
