@@ -61,3 +61,18 @@ def test_load_days_are_written_to_few_files(spark, tmp_path, many_tasks):
     folders = 3 * SETS // 3  # each set's lines come on one day
     assert len(glob.glob(f"{tmp_path}/days/*/*/part-*")) < folders + TASKS
     assert store.current().count() == 600
+
+
+def test_packing_rows_of_many_keys_holds_little(monkeypatch):
+    monkeypatch.setattr(blocks, "HELD_BYTES", 50 * 8)
+    taken = []
+
+    def batches():
+        for i in range(100):
+            taken.append(i)
+            yield pd.DataFrame({"key": [i], "_x": [np.ones(10)], "_y": [1.0]})
+
+    packed = blocks._pack(["key"])(batches())
+    first = next(packed)
+    assert len(taken) < 10
+    assert sorted([*first["key"], *(k for block in packed for k in block["key"])]) == list(range(100))
