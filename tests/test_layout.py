@@ -76,3 +76,7 @@ def test_packing_rows_of_many_keys_holds_little(monkeypatch):
     first = next(packed)
     assert len(taken) < 10
     assert sorted([*first["key"], *(k for block in packed for k in block["key"])]) == list(range(100))
+
+
+def test_summary_and_alignment_fit_components_once(spark):
+    assert "MapInPandas" not in _plan(components.pca_compare_sign_aligned(spark, data_dir("sf0.01")))
