@@ -80,3 +80,11 @@ def test_packing_rows_of_many_keys_holds_little(monkeypatch):
 
 def test_summary_and_alignment_fit_components_once(spark):
     assert "MapInPandas" not in _plan(components.pca_compare_sign_aligned(spark, data_dir("sf0.01")))
+
+
+def test_combined_files_are_joined_once(spark, tmp_path):
+    for name in ("features", "metadata"):
+        write_ordered_text(_lines(spark), str(tmp_path / name))
+    combined, counts = combine_set_files(spark, *(str(tmp_path / n) for n in ("features", "metadata", "out")))
+    assert "Join" not in _plan(combined) and "Join" not in _plan(counts)
+    assert combined.count() == 600
