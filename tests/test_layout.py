@@ -88,3 +88,13 @@ def test_combined_files_are_joined_once(spark, tmp_path):
     combined, counts = combine_set_files(spark, *(str(tmp_path / n) for n in ("features", "metadata", "out")))
     assert "Join" not in _plan(combined) and "Join" not in _plan(counts)
     assert combined.count() == 600
+
+
+def test_a_batch_is_written_to_few_files(spark, tmp_path, many_tasks):
+    store = vector_store(spark, str(tmp_path / "rows"))
+    parsed = _lines(spark).selectExpr(
+        "set_name", "line_no as row_id", "line", "false as blank", "true as ok", "1 as n_fields", "array(1D) as features"
+    )
+    store.apply(parsed, 0)
+    assert len(glob.glob(f"{tmp_path}/rows/*/*/part-*")) < SETS + TASKS
+    assert store.current().count() == 600
