@@ -98,3 +98,11 @@ def test_a_batch_is_written_to_few_files(spark, tmp_path, many_tasks):
     store.apply(parsed, 0)
     assert len(glob.glob(f"{tmp_path}/rows/*/*/part-*")) < SETS + TASKS
     assert store.current().count() == 600
+
+
+def test_sweeps_project_once_for_each_component_count(spark, monkeypatch):
+    counts = []
+    project = training.projected_examples
+    monkeypatch.setattr(training, "projected_examples", lambda rows, k: counts.append(k) or project(rows, k))
+    training.svm_parameter_sweep(spark, data_dir("sf0.001"), components=(8,), shares=(0.6, 0.7), limits=(2,))
+    assert counts == [8]
