@@ -48,13 +48,6 @@ def test_sets_are_written_to_few_text_files(spark, tmp_path, many_tasks):
     assert spark.read.text(str(tmp_path / "r")).count() == 600
 
 
-def test_positions_need_no_shuffle_of_the_text(spark, tmp_path):
-    write_ordered_text(_lines(spark), str(tmp_path / "t"))
-    rows = read_text_positions(spark, str(tmp_path / "t"))
-    assert "Window" not in _plan(rows).split("BroadcastExchange")[0]
-    assert all(int(r.line.split(",")[0]) == r.row_id * SETS + int(r.set_name[1:]) for r in rows.collect())
-
-
 def test_load_days_are_written_to_few_files(spark, tmp_path, many_tasks):
     store = vector_store(spark, str(tmp_path / "days"))
     merge_all_days(store, _lines(spark).union(_lines(spark)))
@@ -63,19 +56,21 @@ def test_load_days_are_written_to_few_files(spark, tmp_path, many_tasks):
     assert store.current().count() == 600
 
 
-def test_packing_rows_of_many_keys_holds_little(monkeypatch):
-    monkeypatch.setattr(blocks, "HELD_BYTES", 50 * 8)
-    taken = []
+def test_a_batch_is_written_to_few_files(spark, tmp_path, many_tasks):
+    store = vector_store(spark, str(tmp_path / "rows"))
+    parsed = _lines(spark).selectExpr(
+        "set_name", "line_no as row_id", "line", "false as blank", "true as ok", "1 as n_fields", "array(1D) as features"
+    )
+    store.apply(parsed, 0)
+    assert len(glob.glob(f"{tmp_path}/rows/*/*/part-*")) < SETS + TASKS
+    assert store.current().count() == 600
 
-    def batches():
-        for i in range(100):
-            taken.append(i)
-            yield pd.DataFrame({"key": [i], "_x": [np.ones(10)], "_y": [1.0]})
 
-    packed = blocks._pack(["key"])(batches())
-    first = next(packed)
-    assert len(taken) < 10
-    assert sorted([*first["key"], *(k for block in packed for k in block["key"])]) == list(range(100))
+@pytest.mark.parametrize("query", [components.pca_eigenvalues, components.pca_loadings, components.pca_variance_curve], ids=lambda f: f.__name__)
+def test_components_read_rows_without_shuffling_them(spark, query):
+    # Lines are parsed and written before, so that only sums are exchanged.
+    plan = _plan(query(spark, data_dir("sf0.01")))
+    assert not [line for line in plan.splitlines() if "hashpartitioning(set_name" in line and "line_no" in line]
 
 
 def test_summary_and_alignment_fit_components_once(spark):
@@ -90,14 +85,26 @@ def test_combined_files_are_joined_once(spark, tmp_path):
     assert combined.count() == 600
 
 
-def test_a_batch_is_written_to_few_files(spark, tmp_path, many_tasks):
-    store = vector_store(spark, str(tmp_path / "rows"))
-    parsed = _lines(spark).selectExpr(
-        "set_name", "line_no as row_id", "line", "false as blank", "true as ok", "1 as n_fields", "array(1D) as features"
-    )
-    store.apply(parsed, 0)
-    assert len(glob.glob(f"{tmp_path}/rows/*/*/part-*")) < SETS + TASKS
-    assert store.current().count() == 600
+def test_positions_need_no_shuffle_of_the_text(spark, tmp_path):
+    write_ordered_text(_lines(spark), str(tmp_path / "t"))
+    rows = read_text_positions(spark, str(tmp_path / "t"))
+    assert "Window" not in _plan(rows).split("BroadcastExchange")[0]
+    assert all(int(r.line.split(",")[0]) == r.row_id * SETS + int(r.set_name[1:]) for r in rows.collect())
+
+
+def test_packing_rows_of_many_keys_holds_little(monkeypatch):
+    monkeypatch.setattr(blocks, "HELD_BYTES", 50 * 8)
+    taken = []
+
+    def batches():
+        for i in range(100):
+            taken.append(i)
+            yield pd.DataFrame({"key": [i], "_x": [np.ones(10)], "_y": [1.0]})
+
+    packed = blocks._pack(["key"])(batches())
+    first = next(packed)
+    assert len(taken) < 10
+    assert sorted([*first["key"], *(k for block in packed for k in block["key"])]) == list(range(100))
 
 
 def test_sweeps_project_once_for_each_component_count(spark, monkeypatch):
