@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vectorlab.operators import blocks
+from vectorlab.functions.parsing import NEXT_FIELD
+from vectorlab.operators import blocks, parse
 from vectorlab.plans import components, training
 from vectorlab.plans.upsert import merge_all_days, vector_store
 from vectorlab.sources.text import read_text_positions, write_indexed_scalars, write_ordered_text
@@ -73,6 +74,14 @@ def test_components_read_rows_without_shuffling_them(spark, query):
     assert not [line for line in plan.splitlines() if "hashpartitioning(set_name" in line and "line_no" in line]
 
 
+def test_lines_are_checked_after_copies_are_gone(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(parse, "stored", lambda table, name: written.append(table) or table)
+    rows = parse.finite_desc_vectors(spark, data_dir("sf0.001"))
+    assert not [line for line in _plan(written[0]).splitlines() if "Filter" in line and NEXT_FIELD in line]
+    assert rows.count() > 0
+
+
 def test_summary_and_alignment_fit_components_once(spark):
     assert "MapInPandas" not in _plan(components.pca_compare_sign_aligned(spark, data_dir("sf0.01")))
 
